@@ -23,6 +23,7 @@ import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -123,15 +124,20 @@ class Warehouse:
             writer = writer.partitionBy(spec.partition_column)
         writer.parquet(path)
 
+    def _stage(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+        """Materialises ``df`` in a fresh scratch folder (no partitioning, so
+        the copy is one file per task) and returns the copy."""
+        path = self._scratch(spec)
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
+
     def replace(self, spec: TableSpec, df: DataFrame, reads_target: bool = False) -> DataFrame:
         """Replaces the whole table with ``df`` and returns the stored table.
         When ``df`` reads the table itself it is first materialised in
         scratch space."""
         stored = self._with_partition(spec, df)
         if reads_target:
-            scratch = self._scratch(spec)
-            self._write(spec, stored, scratch, dynamic=False)
-            stored = self.spark.read.schema(stored.schema).parquet(scratch)
+            stored = self._stage(spec, stored)
         self._write(spec, stored, self.path(spec), dynamic=False)
         return self.read(spec)
 
@@ -149,19 +155,21 @@ class Warehouse:
             merged = conform(target, delta.schema).join(delta.select(spec.key), spec.key, "left_anti")
             return self.replace(spec, merged.unionByName(delta), reads_target=True)
 
-        staged = self._with_partition(spec, delta)
-        scratch = self._scratch(spec)
-        # The delta is written first, so it is computed once and its
-        # partition values are read from a small materialised table.
-        self._write(spec, staged, scratch + "/delta", dynamic=False)
-        delta_stored = self.spark.read.schema(staged.schema).parquet(scratch + "/delta")
-        touched = [r[0] for r in delta_stored.select(spec.partition_column).distinct().collect()]
-        if not touched:
-            return target
-        stored_target = self.spark.read.parquet(self.path(spec)).where(F.col(spec.partition_column).isin(touched))
-        delta_cols = delta_stored.select(*stored_target.columns)
-        merged = stored_target.join(delta_cols.select(spec.key), spec.key, "left_anti").unionByName(delta_cols)
-        self._write(spec, merged, scratch + "/merged", dynamic=False)
-        merged_stored = self.spark.read.schema(merged.schema).parquet(scratch + "/merged")
-        self._write(spec, merged_stored, self.path(spec), dynamic=True)
+        # The delta is computed once: kept on the executors while its
+        # partition values are listed and the merge runs.  A lost block is
+        # recomputed from the delta's own inputs.
+        staged = self._with_partition(spec, delta).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            touched = [r[0] for r in staged.select(spec.partition_column).distinct().collect()]
+            if not touched:
+                return target
+            stored_target = self.spark.read.parquet(self.path(spec)).where(
+                F.col(spec.partition_column).isin(touched)
+            )
+            delta_cols = staged.select(*stored_target.columns)
+            merged = stored_target.join(delta_cols.select(spec.key), spec.key, "left_anti").unionByName(delta_cols)
+            merged_copy = self._stage(spec, merged)
+        finally:
+            staged.unpersist()
+        self._write(spec, merged_copy, self.path(spec), dynamic=True)
         return self.read(spec)
