@@ -50,14 +50,16 @@ def raw_from_snapshot_records(records: DataFrame) -> DataFrame:
 
 def raw_from_poll_records(records: DataFrame, source_file: Column) -> DataFrame:
     """Raw rows from ``poll_records`` output: lineage is the poll time, its UTC
-    date and the snapshot written for the poll's feed and day.  Keeps
-    ``polled_at``, ``poll_id`` and ``pos``, which order the upsert."""
+    date and the snapshot written for the poll's feed and day.  Keeps the
+    feed's ``network`` and ``polled_at``, ``poll_id`` and ``pos``, which
+    order the upsert."""
     cols = record_columns()
     return records.select(
         *[cols[c].alias(c) for c in RAW_COLUMNS[:7]],
         F.col("polled_at").alias("ingestion_time"),
         local_date(F.col("polled_at")).alias("ingestion_date"),
         source_file.alias("source_file"),
+        F.col("network"),
         F.col("polled_at"),
         F.col("poll_id"),
         F.col("pos"),

@@ -27,9 +27,11 @@ from pyspark import StorageLevel
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quakelake.functions.timeparts import local_date
-from quakelake.operators.merge import conform, same_schema
+from quakelake.operators.merge import conform
+from quakelake.operators.ranking import latest_per_key
 from quakelake.schemas import FACT_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS, SUMMARY_COLUMNS
 
 HIDDEN_PARTITION = "_event_day"
@@ -47,6 +49,7 @@ class TableSpec:
     partition_column: str | None = None
     partition_of: Callable[[], Column] | None = None
     columns: tuple[str, ...] = field(default=())
+    hidden_columns: tuple[str, ...] = field(default=())
 
     @property
     def hidden_partition(self) -> bool:
@@ -72,6 +75,11 @@ SUMMARY_TABLE = TableSpec("earthquake_quality_summary", columns=tuple(SUMMARY_CO
 CHECK_RESULTS_TABLE = TableSpec("check_results", columns=("table_name", "check_name", "failures", "passed"))
 
 
+def same_columns(a: T.StructType, b: T.StructType) -> bool:
+    """Same column names and types, in any order."""
+    return {f.name: f.dataType for f in a.fields} == {f.name: f.dataType for f in b.fields}
+
+
 class Warehouse:
     """Tables under one root folder, which should be shared storage that
     every executor reaches (the cluster's checkpoint folder, for example)."""
@@ -98,7 +106,11 @@ class Warehouse:
         return self._logical(spec, df)
 
     def _logical(self, spec: TableSpec, df: DataFrame) -> DataFrame:
-        cols = [c for c in df.columns if not (spec.hidden_partition and c == spec.partition_column)]
+        cols = [
+            c
+            for c in df.columns
+            if not (spec.hidden_partition and c == spec.partition_column) and c not in spec.hidden_columns
+        ]
         if spec.columns:
             known = [c for c in spec.columns if c in cols]
             cols = known + [c for c in cols if c not in known]
@@ -141,17 +153,33 @@ class Warehouse:
         self._write(spec, stored, self.path(spec), dynamic=False)
         return self.read(spec)
 
-    def merge(self, spec: TableSpec, delta: DataFrame) -> DataFrame:
+    def read_stored(self, spec: TableSpec) -> DataFrame | None:
+        """The table with its hidden columns (but not its partition column)."""
+        try:
+            df = self.spark.read.parquet(self.path(spec))
+        except AnalysisException as err:
+            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
+                return None
+            raise
+        if spec.hidden_partition:
+            df = df.drop(spec.partition_column)
+        return df
+
+    def merge(self, spec: TableSpec, delta: DataFrame, order: str | None = None) -> DataFrame:
         """Replaces rows by key with ``delta`` (one row per key), rewriting
         only the partitions the delta touches, and returns the stored table.
-        A first write, or a delta whose schema differs from the table's,
-        writes the whole table."""
+
+        Without ``order`` a delta row always replaces the stored row.  With
+        ``order`` (a column stored with the table) the row with the larger
+        value wins, so applying deltas out of order, or twice, gives the same
+        table.  A first write, or a delta whose schema differs from the
+        table's, writes the whole table."""
         if spec.key is None or spec.partition_column is None:
             raise ValueError(f"{spec.name} has no key or partition column to merge on")
-        target = self.read(spec)
+        target = self.read_stored(spec)
         if target is None:
             return self.replace(spec, delta)
-        if not same_schema(target.schema, delta.schema):
+        if not same_columns(target.schema, delta.schema):
             merged = conform(target, delta.schema).join(delta.select(spec.key), spec.key, "left_anti")
             return self.replace(spec, merged.unionByName(delta), reads_target=True)
 
@@ -162,12 +190,16 @@ class Warehouse:
         try:
             touched = [r[0] for r in staged.select(spec.partition_column).distinct().collect()]
             if not touched:
-                return target
+                return self.read(spec)
             stored_target = self.spark.read.parquet(self.path(spec)).where(
                 F.col(spec.partition_column).isin(touched)
             )
             delta_cols = staged.select(*stored_target.columns)
-            merged = stored_target.join(delta_cols.select(spec.key), spec.key, "left_anti").unionByName(delta_cols)
+            if order is None:
+                kept = stored_target.join(delta_cols.select(spec.key), spec.key, "left_anti")
+                merged = kept.unionByName(delta_cols)
+            else:
+                merged = latest_per_key(stored_target.unionByName(delta_cols), spec.key, [order])
             merged_copy = self._stage(spec, merged)
         finally:
             staged.unpersist()
