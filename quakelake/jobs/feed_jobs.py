@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quakelake.operators.checks import GateFailed
 from quakelake.operators.sketches import distinct_per_group
 from quakelake.plans import pipeline
 from quakelake.sources import bronze
@@ -154,7 +155,7 @@ STREAM_INGEST_SQL = LIVE_INGEST_SQL
 def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full run over the landed polls and tables at 1 July 2026 01:00
     UTC: ingest, advance staging and facts, summary, checks and gate.
-    Returns the summary row."""
+    Returns the summary row, also when the gate stopped the run."""
     warehouse, bronze_root = workspace(spark, "hourly_run")
     pipeline.seed(
         warehouse,
@@ -162,7 +163,12 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         staged=load(spark, data_dir, "staged_quakes"),
         facts=load(spark, data_dir, "quake_facts"),
     )
-    return pipeline.hourly_run(_polls(spark, data_dir), warehouse, bronze_root, HOURLY_AS_OF).summary
+    try:
+        return pipeline.hourly_run(_polls(spark, data_dir), warehouse, bronze_root, HOURLY_AS_OF).summary
+    except GateFailed as stopped:
+        # The gate stopped the run after every table was written; the
+        # report is the summary the run left behind.
+        return stopped.result.summary
 
 
 def incremental_catchup(spark: SparkSession, data_dir: str) -> DataFrame:

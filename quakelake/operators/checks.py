@@ -250,7 +250,12 @@ def check_suite(
 
 
 class GateFailed(RuntimeError):
-    """Raised when the pipeline status is FAILED."""
+    """Raised when the pipeline status is FAILED.  ``result`` carries what the
+    run wrote before it stopped (set by the run that raises)."""
+
+    def __init__(self, message: str, result: object = None):
+        super().__init__(message)
+        self.result = result
 
 
 def sla_verdict(summary: DataFrame) -> DataFrame:

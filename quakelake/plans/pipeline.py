@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quakelake.functions.timeparts import local_date
-from quakelake.operators.checks import check_suite, enforce_gate, sla_verdict
+from quakelake.operators.checks import GateFailed, check_suite, enforce_gate, sla_verdict
 from quakelake.operators.merge import after_high_water
 from quakelake.operators.ranking import latest_per_key
 from quakelake.operators.summary import quality_summary
@@ -186,14 +186,20 @@ def hourly_run(
 ) -> RunResult:
     """One full run: ingest, advance staging and facts, replace the summary,
     run every check, then apply the gate.  Checks run after the tables are
-    written and undo nothing; a FAILED status raises ``GateFailed``."""
+    written and undo nothing; a FAILED status raises ``GateFailed``, whose
+    ``result`` holds the written summary and check results."""
     raw = ingest_polls(polls, warehouse, bronze_root)
     staged = advance_staging(warehouse, raw)
     facts = advance_facts(warehouse, staged)
     summary = warehouse.replace(SUMMARY_TABLE, quality_summary(facts, as_of))
     checks = warehouse.replace(CHECK_RESULTS_TABLE, check_suite(staged, facts, summary, as_of, extra_checks))
-    enforce_gate(sla_verdict(summary))
-    return RunResult(summary, checks)
+    result = RunResult(summary, checks)
+    try:
+        enforce_gate(sla_verdict(summary))
+    except GateFailed as failed:
+        failed.result = result
+        raise
+    return result
 
 
 def _day_bounds(day: date) -> tuple[datetime, datetime]:

@@ -87,6 +87,17 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Listing a partitioned folder is a Spark job of its own; the last
+        # listing of each table is kept until this warehouse writes the table
+        # again.  Call ``refresh`` after another writer changed a table.
+        self._listed: dict[str, DataFrame] = {}
+
+    def refresh(self, spec: TableSpec | None = None) -> None:
+        """Forgets kept listings (of one table, or of all)."""
+        if spec is None:
+            self._listed.clear()
+        else:
+            self._listed.pop(spec.name, None)
 
     def path(self, spec: TableSpec) -> str:
         return f"{self.root}/{spec.name}"
@@ -97,13 +108,8 @@ class Warehouse:
     def read(self, spec: TableSpec) -> DataFrame | None:
         """The table with its own columns in their stored order, or ``None``
         when it has never been written."""
-        try:
-            df = self.spark.read.parquet(self.path(spec))
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-                return None
-            raise
-        return self._logical(spec, df)
+        df = self._read_files(spec)
+        return None if df is None else self._logical(spec, df)
 
     def _logical(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         cols = [
@@ -121,14 +127,21 @@ class Warehouse:
             return df.withColumn(spec.partition_column, spec.partition_of())
         return df
 
-    def _write(self, spec: TableSpec, df: DataFrame, path: str, dynamic: bool) -> None:
+    def _write(self, spec: TableSpec, df: DataFrame, path: str, dynamic: bool, spread: bool = True) -> None:
+        """Writes ``df`` to ``path``, partitioned by the table's partition column.
+
+        With ``spread`` the rows are first range-partitioned on (partition,
+        key): each task then holds a few adjacent dates, so a full rewrite
+        produces few files and a hot date is split over several tasks
+        instead of landing in one.  Merges publish an already small scratch
+        copy and skip that shuffle.
+        """
         writer_df = df
-        if spec.partition_column is not None:
-            # Range partitioning on (partition, key) gives each task a few
-            # adjacent dates, so files stay few and a hot date is split over
-            # several tasks instead of landing in one.
+        if spec.partition_column is not None and spread:
             order = [spec.partition_column] + ([spec.key] if spec.key else [])
             writer_df = df.repartitionByRange(*order)
+        if path == self.path(spec):
+            self.refresh(spec)
         writer = writer_df.write.mode("overwrite").option(
             "partitionOverwriteMode", "dynamic" if dynamic else "static"
         )
@@ -153,16 +166,17 @@ class Warehouse:
         self._write(spec, stored, self.path(spec), dynamic=False)
         return self.read(spec)
 
-    def read_stored(self, spec: TableSpec) -> DataFrame | None:
-        """The table with its hidden columns (but not its partition column)."""
+    def _read_files(self, spec: TableSpec) -> DataFrame | None:
+        """The stored files as written: every column, the partition column last."""
+        if spec.name in self._listed:
+            return self._listed[spec.name]
         try:
             df = self.spark.read.parquet(self.path(spec))
         except AnalysisException as err:
             if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
                 return None
             raise
-        if spec.hidden_partition:
-            df = df.drop(spec.partition_column)
+        self._listed[spec.name] = df
         return df
 
     def merge(self, spec: TableSpec, delta: DataFrame, order: str | None = None) -> DataFrame:
@@ -176,12 +190,14 @@ class Warehouse:
         table's, writes the whole table."""
         if spec.key is None or spec.partition_column is None:
             raise ValueError(f"{spec.name} has no key or partition column to merge on")
-        target = self.read_stored(spec)
-        if target is None:
+        stored = self._read_files(spec)
+        if stored is None:
             return self.replace(spec, delta)
-        if not same_columns(target.schema, delta.schema):
-            merged = conform(target, delta.schema).join(delta.select(spec.key), spec.key, "left_anti")
-            return self.replace(spec, merged.unionByName(delta), reads_target=True)
+        columns = stored.drop(spec.partition_column) if spec.hidden_partition else stored
+        if not same_columns(columns.schema, delta.schema):
+            target = conform(columns, delta.schema)
+            merged = target.join(delta.select(spec.key), spec.key, "left_anti").unionByName(delta)
+            return self.replace(spec, merged, reads_target=True)
 
         # The delta is computed once: kept on the executors while its
         # partition values are listed and the merge runs.  A lost block is
@@ -191,9 +207,7 @@ class Warehouse:
             touched = [r[0] for r in staged.select(spec.partition_column).distinct().collect()]
             if not touched:
                 return self.read(spec)
-            stored_target = self.spark.read.parquet(self.path(spec)).where(
-                F.col(spec.partition_column).isin(touched)
-            )
+            stored_target = stored.where(F.col(spec.partition_column).isin(touched))
             delta_cols = staged.select(*stored_target.columns)
             if order is None:
                 kept = stored_target.join(delta_cols.select(spec.key), spec.key, "left_anti")
@@ -203,5 +217,5 @@ class Warehouse:
             merged_copy = self._stage(spec, merged)
         finally:
             staged.unpersist()
-        self._write(spec, merged_copy, self.path(spec), dynamic=True)
+        self._write(spec, merged_copy, self.path(spec), dynamic=True, spread=False)
         return self.read(spec)
