@@ -82,7 +82,12 @@ def same_columns(a: T.StructType, b: T.StructType) -> bool:
 
 class Warehouse:
     """Tables under one root folder, which should be shared storage that
-    every executor reaches (the cluster's checkpoint folder, for example)."""
+    every executor reaches (the cluster's checkpoint folder, for example).
+
+    A DataFrame returned by ``read``, ``replace`` or ``merge`` lists the
+    table's files at that moment; once the table is written again, read it
+    anew rather than reusing the old DataFrame.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
