@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelake.operators.checks import GateFailed
+from quakelake.operators.feed_health import poll_health, same_instant_identities
 from quakelake.operators.sketches import distinct_per_group
 from quakelake.plans import pipeline
 from quakelake.sources import bronze
@@ -182,3 +183,43 @@ def incremental_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
         facts=load(spark, data_dir, "quake_facts"),
     )
     return pipeline.incremental_catchup(_polls(spark, data_dir), warehouse, bronze_root)
+
+
+def feed_poll_health(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: polls, successes, failures, duplicate landings, empty polls
+    and the newest successful poll."""
+    return poll_health(_polls(spark, data_dir))
+
+
+FEED_POLL_HEALTH_SQL = """
+WITH p AS (
+  SELECT network, poll_id, polled_at AT TIME ZONE 'UTC' AS polled_at, http_status = 200 AS ok,
+         CASE WHEN http_status = 200
+              THEN coalesce(json_array_length(CAST(body AS JSON), '$.Infogempa.gempa'), 0) END AS records
+  FROM feed_polls
+)
+SELECT network,
+       count(DISTINCT poll_id) AS polls,
+       count(DISTINCT CASE WHEN ok THEN poll_id END) AS successful_polls,
+       count(DISTINCT CASE WHEN NOT ok THEN poll_id END) AS failed_polls,
+       count(*) - count(DISTINCT poll_id) AS duplicate_landings,
+       count(DISTINCT CASE WHEN records = 0 THEN poll_id END) AS empty_polls,
+       max(CASE WHEN ok THEN polled_at END) AS last_success_at
+FROM p GROUP BY network
+"""
+
+
+def same_instant_quakes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quakes the feeds listed under several identities for one instant and
+    one coordinates text."""
+    use_utc(spark)
+    return same_instant_identities(pipeline.polled_raw_rows(_polls(spark, data_dir)))
+
+
+SAME_INSTANT_QUAKES_SQL = (
+    POLLED_RAW_SQL
+    + """, keys AS (SELECT DISTINCT datetime, coordinates, event_id FROM polled)
+SELECT datetime AS event_datetime, coordinates, count(*) AS identities,
+       min(event_id) AS first_event_id, max(event_id) AS last_event_id
+FROM keys GROUP BY datetime, coordinates HAVING count(*) > 1"""
+)

@@ -34,7 +34,18 @@ from quakelake.operators.merge import conform
 from quakelake.operators.ranking import latest_per_key
 from quakelake.schemas import FACT_COLUMNS, RAW_COLUMNS, STAGING_COLUMNS, SUMMARY_COLUMNS
 
-HIDDEN_PARTITION = "_event_day"
+HIDDEN_PARTITION = "_event_month"
+
+
+def event_month(ts: Column) -> Column:
+    """First day of the UTC month of an instant.
+
+    Raw and staging rows are partitioned by event month: feeds relist a
+    quake for weeks and revise it in between, so a delta touches dozens of
+    event days anyway; month partitions keep the rewritten volume about the
+    same with far fewer, larger files.
+    """
+    return F.trunc(local_date(ts), "month")
 
 
 @dataclass(frozen=True)
@@ -60,14 +71,14 @@ RAW_TABLE = TableSpec(
     "raw_earthquake",
     key="event_id",
     partition_column=HIDDEN_PARTITION,
-    partition_of=lambda: local_date(F.col("datetime")),
+    partition_of=lambda: event_month(F.col("datetime")),
     columns=tuple(RAW_COLUMNS),
 )
 STAGING_TABLE = TableSpec(
     "stg_earthquake",
     key="event_id",
     partition_column=HIDDEN_PARTITION,
-    partition_of=lambda: local_date(F.col("event_datetime")),
+    partition_of=lambda: event_month(F.col("event_datetime")),
     columns=tuple(STAGING_COLUMNS),
 )
 FACT_TABLE = TableSpec("fact_earthquake", key="event_id", partition_column="event_date", columns=tuple(FACT_COLUMNS))
