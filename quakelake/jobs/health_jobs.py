@@ -40,11 +40,10 @@ WITH facts AS (SELECT * REPLACE (event_datetime AT TIME ZONE 'UTC' AS event_date
                                  ingestion_time AT TIME ZONE 'UTC' AS ingestion_time) FROM quake_facts)
 """
 
-# DuckDB: every summary measure of the fact table at the report time.
-SUMMARY_STATS_SQL = (
-    FACTS_SQL
-    + """, stats AS (
-  SELECT TIMESTAMP '2026-05-06 06:00:00' AS run_time,
+# DuckDB: every summary measure of a fact relation ``{facts}`` at the run
+# time ``{as_of}`` (a zone-free UTC timestamp literal), as relation ``summary``.
+SUMMARY_OF_SQL = """, stats AS (
+  SELECT {as_of} AS run_time,
          count(*) AS total_records,
          count(DISTINCT event_date) AS distinct_days_covered,
          round(min(magnitude), 1) AS min_magnitude,
@@ -53,14 +52,14 @@ SUMMARY_STATS_SQL = (
          CAST(sum(CASE WHEN magnitude >= 6 THEN 1 ELSE 0 END) AS BIGINT) AS high_magnitude_count,
          CAST(sum(CASE WHEN magnitude >= 7 THEN 1 ELSE 0 END) AS BIGINT) AS major_earthquake_count,
          max(event_datetime) AS latest_event_datetime,
-         round(epoch(TIMESTAMP '2026-05-06 06:00:00' - max(event_datetime)) / 3600, 2) AS freshness_lag_hours,
+         round(epoch({as_of} - max(event_datetime)) / 3600, 2) AS freshness_lag_hours,
          CAST(sum(CASE WHEN NOT magnitude_valid THEN 1 ELSE 0 END) AS BIGINT) AS invalid_magnitude_count,
          CAST(sum(CASE WHEN NOT depth_valid THEN 1 ELSE 0 END) AS BIGINT) AS invalid_depth_count,
          CAST(sum(CASE WHEN latitude IS NULL OR longitude IS NULL THEN 1 ELSE 0 END) AS BIGINT)
            AS unparseable_coord_count,
          max(ingestion_time) AS latest_ingestion_time,
          count(DISTINCT ingestion_date) AS distinct_ingestion_dates
-  FROM facts
+  FROM {facts}
 ), summary AS (
   SELECT *,
     CASE WHEN freshness_lag_hours > 12 THEN 'FAILED' WHEN freshness_lag_hours > 2 THEN 'WARNING' ELSE 'OK' END
@@ -75,7 +74,9 @@ SUMMARY_STATS_SQL = (
   FROM stats
 )
 """
-)
+
+# DuckDB: the summary of the landed fact table at the report time.
+SUMMARY_STATS_SQL = FACTS_SQL + SUMMARY_OF_SQL.format(facts="facts", as_of="TIMESTAMP '2026-05-06 06:00:00'")
 
 
 def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:

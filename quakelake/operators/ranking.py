@@ -12,7 +12,12 @@ def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
 
 
-def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Column | str]) -> DataFrame:
+def latest_per_key(
+    df: DataFrame,
+    key: str | Sequence[str],
+    order: Sequence[Column | str],
+    count_as: str | None = None,
+) -> DataFrame:
     """One row per key: the row that sorts last by ``order``.
 
     This is ``row_number() over (partition by key order by ... desc) = 1``
@@ -20,16 +25,18 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], order: Sequence[Colu
     latest row per key, so a key that holds a large share of the rows is
     reduced before the shuffle instead of being moved whole into one task.
     Rows whose ``order`` tuple ties are interchangeable; callers that need a
-    deterministic pick add tie-breaking columns to ``order``.
+    deterministic pick add tie-breaking columns to ``order``.  ``count_as``
+    adds a column with the number of rows each key had.
     """
     keys = _names(key)
     payload = [c for c in df.columns if c not in keys]
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     winner = F.max_by(F.struct(*[F.col(c) for c in payload]), F.struct(*order_cols))
-    latest = df.groupBy(*keys).agg(winner.alias("_latest"))
+    measures = [winner.alias("_latest")] + ([F.count(F.lit(1)).alias(count_as)] if count_as else [])
+    latest = df.groupBy(*keys).agg(*measures)
     by_name = {c: F.col(c) for c in keys}
     by_name.update({c: F.col("_latest")[c].alias(c) for c in payload})
-    return latest.select(*[by_name[c] for c in df.columns])
+    return latest.select(*[by_name[c] for c in df.columns], *([count_as] if count_as else []))
 
 
 def sequence_number(

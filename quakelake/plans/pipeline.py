@@ -12,7 +12,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta, timezone
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark import StorageLevel
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.functions.timeparts import local_date
@@ -90,13 +91,13 @@ class ReplayResult:
     rows_processed: int
 
 
-def replay_batch(snapshots: DataFrame, date_from=None, date_to=None, observation: Observation | None = None) -> DataFrame:
+def replay_batch(snapshots: DataFrame, date_from=None, date_to=None, count_as: str | None = None) -> DataFrame:
     """The raw rows a replay applies: for each key, the record that comes
-    last in replay order among the snapshots in range."""
+    last in replay order among the snapshots in range.  ``count_as`` adds
+    the number of records each key had."""
     rows = raw_from_snapshot_records(snapshot_records(in_date_range(snapshots, date_from, date_to)))
-    if observation is not None:
-        rows = rows.observe(observation, F.count(F.lit(1)).alias("rows_processed"))
-    return latest_per_key(rows, "event_id", list(REPLAY_ORDER)).select(*RAW_COLUMNS)
+    extra = [count_as] if count_as else []
+    return latest_per_key(rows, "event_id", list(REPLAY_ORDER), count_as=count_as).select(*RAW_COLUMNS, *extra)
 
 
 def backfill_replay(
@@ -109,11 +110,15 @@ def backfill_replay(
     envelope's own ingestion time.  One job, no per-day loop: the replay
     order is the ordering of ``latest_per_key``.  A record that cannot be
     converted fails the job before anything is published.  Returns the raw
-    table and the number of records processed before deduplication."""
-    obs = Observation("replay")
-    batch = replay_batch(snapshots, date_from, date_to, obs)
-    table = warehouse.merge(RAW_TABLE, batch)
-    return ReplayResult(table, int(obs.get.get("rows_processed", 0)))
+    table and the number of records processed before deduplication, summed
+    from the per-key counts of the deduplicating aggregate."""
+    batch = replay_batch(snapshots, date_from, date_to, count_as="_records").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        processed = batch.agg(F.sum("_records")).first()[0] or 0
+        table = warehouse.merge(RAW_TABLE, batch.drop("_records"))
+    finally:
+        batch.unpersist()
+    return ReplayResult(table, int(processed))
 
 
 def day_by_day_replay(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
