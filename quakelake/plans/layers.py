@@ -66,27 +66,29 @@ def raw_from_poll_records(records: DataFrame, source_file: Column) -> DataFrame:
     )
 
 
-def enrich_staging(raw: DataFrame) -> DataFrame:
+def enrich_staging(raw: DataFrame, null_label: str | None = None) -> DataFrame:
     """Staging columns from raw rows: coordinates split, classes and validity
-    flags.  No row is dropped for bad values."""
+    flags.  No row is dropped for bad values.  A null magnitude or depth
+    falls into the top class (great, deep) unless ``null_label`` names a
+    class of its own."""
     return raw.select(
         "event_id",
         F.col("datetime").alias("event_datetime"),
         *RAW_COLUMNS[2:],
         parsing.latitude("coordinates").alias("latitude"),
         parsing.longitude("coordinates").alias("longitude"),
-        classify.magnitude_category().alias("magnitude_category"),
-        classify.depth_category().alias("depth_category"),
+        classify.magnitude_category(null_label=null_label).alias("magnitude_category"),
+        classify.depth_category(null_label=null_label).alias("depth_category"),
         classify.magnitude_valid().alias("magnitude_valid"),
         classify.depth_valid().alias("depth_valid"),
     ).select(*STAGING_COLUMNS)
 
 
-def staged_events(raw: DataFrame) -> DataFrame:
+def staged_events(raw: DataFrame, null_label: str | None = None) -> DataFrame:
     """One staging row per ``event_id``: the most recently ingested raw row
     (ties broken by the larger source file), enriched."""
     latest = latest_per_key(raw, "event_id", ["ingestion_time", "source_file"])
-    return enrich_staging(latest)
+    return enrich_staging(latest, null_label)
 
 
 def event_facts(staged: DataFrame, zone: str = "UTC") -> DataFrame:

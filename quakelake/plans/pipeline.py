@@ -140,19 +140,23 @@ def advance_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     return warehouse.merge(STAGING_TABLE, staged_events(delta))
 
 
-def advance_facts(warehouse: Warehouse, staged: DataFrame, high_water: str = "event_datetime") -> DataFrame:
+def advance_facts(
+    warehouse: Warehouse, staged: DataFrame, high_water: str = "event_datetime", zone: str = "UTC"
+) -> DataFrame:
     """Incremental facts: staged rows strictly after the fact table's newest
     ``high_water`` value (event time by default, so late events and
     revisions are left out; ``ingestion_time`` admits them) replace fact rows
-    by key.  Only the touched ``event_date`` partitions are rewritten."""
+    by key.  Only the touched ``event_date`` partitions are rewritten.
+    ``zone`` sets the calendar of ``event_date`` and ``event_hour``; keep it
+    the same for the life of a table."""
     delta = after_high_water(staged, warehouse.read(FACT_TABLE), high_water)
-    return warehouse.merge(FACT_TABLE, event_facts(delta))
+    return warehouse.merge(FACT_TABLE, event_facts(delta, zone))
 
 
-def rebuild_layers(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def rebuild_layers(warehouse: Warehouse, raw: DataFrame, zone: str = "UTC") -> DataFrame:
     """Rebuilds staging and facts in full from ``raw``; returns the facts."""
     staged = warehouse.replace(STAGING_TABLE, staged_events(raw))
-    return warehouse.replace(FACT_TABLE, event_facts(staged))
+    return warehouse.replace(FACT_TABLE, event_facts(staged, zone))
 
 
 def backfill_refresh(

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from quakelake.plans import pipeline
 from quakelake.plans.warehouse import FACT_TABLE, RAW_TABLE, STAGING_TABLE, TableSpec, Warehouse
+from quakelake.schemas import RAW
 from quakelake.sources import bronze
 
 from samples import payload, record
@@ -142,3 +143,27 @@ def test_layer_tables_hide_their_partition_column(spark, scratch, sf001):
     assert stored.columns == raw.columns
     assert stored.count() == raw.count()
     assert wh.read(STAGING_TABLE) is None and wh.read(FACT_TABLE) is None
+
+
+def test_fact_buckets_follow_the_chosen_zone(spark, scratch):
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    raw = pipeline.ingest_polls(poll(spark, 1, 1, [quake(E4, "4.0")]), wh, os.path.join(scratch, "bronze"))
+    staged = pipeline.advance_staging(wh, raw)
+    row = pipeline.advance_facts(wh, staged, zone="Asia/Jakarta").first()
+    assert row.event_date == dt.date(2026, 6, 1)
+    assert row.event_hour == dt.datetime(2026, 6, 1, 11, 0)
+    assert os.path.isdir(os.path.join(wh.path(FACT_TABLE), "event_date=2026-06-01"))
+
+
+def test_stream_batch_applied_twice_changes_nothing(spark, scratch):
+    from quakelake.streaming.ingest import STREAM_RAW_TABLE, seed_stream_table, upsert_poll_batch
+
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    seed_stream_table(wh, spark.createDataFrame([], RAW))
+    later = poll(spark, 2, 2, [quake(E1, "7.1")])
+    earlier = poll(spark, 1, 1, [quake(E1, "5.0"), quake(E2, "3.0")])
+    upsert_poll_batch(wh, later)
+    first = sorted(map(tuple, upsert_poll_batch(wh, earlier).collect()))
+    again = sorted(map(tuple, upsert_poll_batch(wh, earlier).collect()))
+    assert first == again
+    assert magnitudes(wh.read(STREAM_RAW_TABLE)) == {"E1": 7.1, "E2": 3.0}
