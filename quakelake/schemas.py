@@ -31,6 +31,18 @@ ENVELOPE = T.StructType(
     ]
 )
 
+# One landed poll: the feed, when it ran, the HTTP status and the body.
+POLLS = T.StructType(
+    [
+        T.StructField("poll_id", T.LongType()),
+        T.StructField("network", T.StringType()),
+        T.StructField("polled_at", T.TimestampType()),
+        T.StructField("source_url", T.StringType()),
+        T.StructField("http_status", T.IntegerType()),
+        T.StructField("body", T.StringType()),
+    ]
+)
+
 RAW_COLUMNS = [
     "event_id",
     "datetime",

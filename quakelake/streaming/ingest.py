@@ -27,7 +27,7 @@ from pyspark.sql import types as T
 from quakelake.operators.ranking import latest_per_key
 from quakelake.plans.pipeline import POLL_ORDER, polled_raw_rows
 from quakelake.plans.warehouse import RAW_TABLE, Warehouse
-from quakelake.schemas import RAW_COLUMNS
+from quakelake.schemas import POLLS, RAW_COLUMNS
 
 APPLY_ORDER = "_applied"
 
@@ -63,11 +63,12 @@ def ingest_stream(
     warehouse: Warehouse,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
+    schema: T.StructType = POLLS,
 ) -> DataFrame:
     """Processes every poll file available under ``polls_path`` (a folder or a
     glob of Parquet files) and stops; returns the raw table.  Call it again
-    with the same ``checkpoint`` to pick up files landed since."""
-    schema = spark.read.parquet(polls_path).schema
+    with the same ``checkpoint`` to pick up files landed since.  The files
+    are read with ``schema``, never inferred."""
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

@@ -87,3 +87,67 @@ def test_distinct_events_estimate_within_five_percent(spark, sf001, duck_sf001):
     assert set(got) == set(exact)
     for network, keys in exact.items():
         assert abs(got[network] - len(keys)) <= 0.05 * len(keys)
+
+
+def test_incremental_catchup_against_a_day_by_day_simulation(spark, sf001, scratch):
+    """Runs the first days of landed polls through the catch-up chain and
+    through the same chain written as one DuckDB statement per step."""
+    import datetime as dt
+
+    from pyspark.sql import functions as F
+
+    from quakelake.jobs.feed_jobs import POLLED_RAW_SQL
+    from quakelake.jobs.layer_jobs import FACTS_FROM_STG_SQL, STAGED_FROM_SRC_SQL
+    from quakelake.plans import pipeline
+    from quakelake.plans.warehouse import Warehouse
+
+    cut = dt.datetime(2026, 6, 4, tzinfo=dt.timezone.utc)
+    polls = spark.read.parquet(os.path.join(sf001, "feed_polls.parquet")).where(F.col("polled_at") < F.lit(cut))
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    pipeline.seed(
+        wh,
+        raw=spark.read.parquet(os.path.join(sf001, "raw_quakes.parquet")),
+        staged=spark.read.parquet(os.path.join(sf001, "staged_quakes.parquet")),
+        facts=spark.read.parquet(os.path.join(sf001, "quake_facts.parquet")),
+    )
+    facts = pipeline.incremental_catchup(polls, wh, os.path.join(scratch, "bronze"))
+
+    con = oracle.duck(sf001)
+    for name in ("raw_quakes", "staged_quakes", "quake_facts"):
+        con.execute(f"CREATE TABLE {name}_t AS SELECT * FROM {name}")
+    con.execute("CREATE TABLE polls_all AS SELECT * FROM feed_polls WHERE polled_at < TIMESTAMPTZ '2026-06-04 00:00:00+00'")
+    days = [r[0] for r in con.sql("SELECT DISTINCT CAST(polled_at AS DATE) FROM polls_all ORDER BY 1").fetchall()]
+    as_tz = "* REPLACE ({})"
+    for day in days:
+        con.execute(
+            f"CREATE OR REPLACE VIEW feed_polls AS SELECT * FROM polls_all WHERE CAST(polled_at AS DATE) = DATE '{day}'"
+        )
+        con.execute("CREATE OR REPLACE VIEW raw_quakes AS SELECT * FROM raw_quakes_t")
+        con.execute(
+            "CREATE OR REPLACE TABLE raw_next AS SELECT "
+            + as_tz.format("datetime::TIMESTAMPTZ AS datetime, ingestion_time::TIMESTAMPTZ AS ingestion_time")
+            + " FROM ("
+            + POLLED_RAW_SQL
+            + " SELECT * FROM ingested)"
+        )
+        con.execute("CREATE OR REPLACE TABLE raw_quakes_t AS SELECT * FROM raw_next")
+        con.execute(
+            "CREATE OR REPLACE TABLE staged_next AS WITH staged AS (SELECT * FROM staged_quakes_t), "
+            "src AS (SELECT * FROM raw_quakes_t WHERE (SELECT max(ingestion_time) FROM staged) IS NULL "
+            "OR ingestion_time > (SELECT max(ingestion_time) FROM staged)), delta AS ("
+            + STAGED_FROM_SRC_SQL
+            + ") SELECT * FROM staged WHERE event_id NOT IN (SELECT event_id FROM delta) UNION ALL SELECT * FROM delta"
+        )
+        con.execute("CREATE OR REPLACE TABLE staged_quakes_t AS SELECT * FROM staged_next")
+        con.execute(
+            "CREATE OR REPLACE TABLE facts_next AS WITH facts AS (SELECT * FROM quake_facts_t), "
+            "stg AS (SELECT * FROM staged_quakes_t WHERE (SELECT max(event_datetime) FROM facts) IS NULL "
+            "OR event_datetime > (SELECT max(event_datetime) FROM facts)), delta AS ("
+            + FACTS_FROM_STG_SQL.replace(
+                "date_trunc('hour', event_datetime)", "date_trunc('hour', event_datetime)::TIMESTAMPTZ"
+            )
+            + ") SELECT * FROM facts WHERE event_id NOT IN (SELECT event_id FROM delta) UNION ALL SELECT * FROM delta"
+        )
+        con.execute("CREATE OR REPLACE TABLE quake_facts_t AS SELECT * FROM facts_next")
+    problem = oracle.diff(facts, con, "SELECT * FROM quake_facts_t")
+    assert problem is None, problem
