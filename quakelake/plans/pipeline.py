@@ -37,10 +37,10 @@ from quakelake.plans.warehouse import (
 )
 from quakelake.schemas import RAW_COLUMNS
 from quakelake.sources.bronze import (
-    daily_snapshots,
     in_date_range,
     snapshot_folder,
     snapshot_records,
+    snapshots_of,
     write_snapshots,
 )
 from quakelake.sources.feed import poll_records, successful_polls, with_records
@@ -64,13 +64,24 @@ def seed(
             warehouse.replace(spec, df)
 
 
+def parsed_polls(polls: DataFrame) -> DataFrame:
+    """Successful polls with their record arrays parsed and their UTC day."""
+    ok = successful_polls(
+        polls.select("poll_id", "network", "polled_at", "source_url", "http_status", "body"), dedupe=False
+    )
+    return with_records(ok.drop("http_status"))
+
+
+def raw_rows_of(parsed: DataFrame) -> DataFrame:
+    """Raw rows of every record of parsed polls, with the columns that order
+    them.  A poll landed twice yields identical rows with equal order keys,
+    so the upsert counts it once without a separate shuffle."""
+    return raw_from_poll_records(poll_records(parsed), snapshot_folder())
+
+
 def polled_raw_rows(polls: DataFrame) -> DataFrame:
-    """Raw rows of every record of every successful poll, with the columns
-    that order them.  A poll landed twice yields identical rows with equal
-    order keys, so the upsert counts it once without a separate shuffle."""
-    ok = successful_polls(polls.select("poll_id", "network", "polled_at", "http_status", "body"), dedupe=False)
-    records = poll_records(with_records(ok.drop("http_status")))
-    return raw_from_poll_records(records, snapshot_folder())
+    """Raw rows of every record of every successful poll (see ``raw_rows_of``)."""
+    return raw_rows_of(parsed_polls(polls))
 
 
 def ingest_polls(polls: DataFrame, warehouse: Warehouse, bronze_root: str) -> DataFrame:
@@ -79,10 +90,17 @@ def ingest_polls(polls: DataFrame, warehouse: Warehouse, bronze_root: str) -> Da
     the raw table by quake identity.  Records apply in order of
     ``polled_at``, ``poll_id`` and position; the last one per key wins
     whatever the age of the row it replaces.  Failed polls change nothing.
-    Returns the stored raw table."""
-    write_snapshots(daily_snapshots(polls), bronze_root)
-    batch = latest_per_key(polled_raw_rows(polls), "event_id", list(POLL_ORDER)).select(*RAW_COLUMNS)
-    return warehouse.merge(RAW_TABLE, batch)
+
+    Bodies are parsed once: the parsed batch is kept on the executors for
+    both the snapshot write and the upsert (a lost block is re-parsed from
+    the landed polls).  Returns the stored raw table."""
+    parsed = parsed_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        write_snapshots(snapshots_of(parsed), bronze_root)
+        batch = latest_per_key(raw_rows_of(parsed), "event_id", list(POLL_ORDER)).select(*RAW_COLUMNS)
+        return warehouse.merge(RAW_TABLE, batch)
+    finally:
+        parsed.unpersist()
 
 
 @dataclass

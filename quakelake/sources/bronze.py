@@ -126,7 +126,17 @@ def snapshot_folder(network: str = "network", day: str = "ingestion_date", poll:
 
 
 def daily_snapshots(polls: DataFrame, keep_all: bool = False) -> DataFrame:
-    """The envelopes a bronze write produces from successful polls.
+    """The envelopes a bronze write produces from landed polls (see
+    ``snapshots_of``); only polls answered with HTTP 200 count."""
+    ok = polls.where(F.col("http_status") == F.lit(200)).select(
+        "poll_id", "network", "polled_at", "source_url", "body"
+    )
+    return snapshots_of(with_records(ok), keep_all)
+
+
+def snapshots_of(parsed: DataFrame, keep_all: bool = False) -> DataFrame:
+    """The envelopes a bronze write produces from successful polls whose
+    bodies are already parsed (``feed.with_records``).
 
     By default one per network and UTC day: the poll with the latest
     ``polled_at`` (ties to the larger ``poll_id``).  The choice is a grouped
@@ -135,10 +145,6 @@ def daily_snapshots(polls: DataFrame, keep_all: bool = False) -> DataFrame:
     Columns: ``network, ingestion_date, poll_id, ingestion_time, source_url,
     record_count, records, snapshot_path``.
     """
-    ok = polls.where(F.col("http_status") == F.lit(200)).select(
-        "poll_id", "network", "polled_at", "source_url", "body"
-    )
-    parsed = with_records(ok)
     if keep_all:
         chosen = parsed.dropDuplicates(["poll_id"])
         path = snapshot_folder(poll="poll_id")
