@@ -72,7 +72,7 @@ def ingest_stream(
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    polls = reader.parquet(polls_path).select("poll_id", "network", "polled_at", "http_status", "body")
+    polls = reader.parquet(polls_path)
 
     def apply(batch: DataFrame, epoch_id: int) -> None:
         upsert_poll_batch(warehouse, batch)
