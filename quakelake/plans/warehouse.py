@@ -13,8 +13,9 @@ reading in the same plan.  A keyed merge therefore
 The partition value must be a function of the key: the quake identity
 hashes the event time text, so a quake never moves between event dates.
 Publishing is not atomic; a failed publish is retried from the scratch
-copy, never recomputed from a half-advanced table.  A schema change
-rewrites every partition.
+copy, never recomputed from a half-advanced table.  The scratch copy is
+deleted once the publish has succeeded.  A schema change rewrites every
+partition.
 """
 
 from __future__ import annotations
@@ -165,21 +166,34 @@ class Warehouse:
             writer = writer.partitionBy(spec.partition_column)
         writer.parquet(path)
 
-    def _stage(self, spec: TableSpec, df: DataFrame) -> DataFrame:
+    def _discard(self, path: str) -> None:
+        """Deletes a scratch folder this warehouse wrote in the same call,
+        once the table it fed has been published.  Where the Hadoop
+        filesystem is not reachable from Python the folder stays."""
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is None or not path.startswith(f"{self.root}/_scratch/"):
+            return
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+
+    def _stage(self, spec: TableSpec, df: DataFrame) -> tuple[DataFrame, str]:
         """Materialises ``df`` in a fresh scratch folder (no partitioning, so
-        the copy is one file per task) and returns the copy."""
+        the copy is one file per task) and returns the copy and its folder."""
         path = self._scratch(spec)
         df.write.mode("overwrite").parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path), path
 
     def replace(self, spec: TableSpec, df: DataFrame, reads_target: bool = False) -> DataFrame:
         """Replaces the whole table with ``df`` and returns the stored table.
         When ``df`` reads the table itself it is first materialised in
         scratch space."""
         stored = self._with_partition(spec, df)
+        scratch = None
         if reads_target:
-            stored = self._stage(spec, stored)
+            stored, scratch = self._stage(spec, stored)
         self._write(spec, stored, self.path(spec), dynamic=False)
+        if scratch is not None:
+            self._discard(scratch)
         return self.read(spec)
 
     def _read_files(self, spec: TableSpec) -> DataFrame | None:
@@ -230,8 +244,9 @@ class Warehouse:
                 merged = kept.unionByName(delta_cols)
             else:
                 merged = latest_per_key(stored_target.unionByName(delta_cols), spec.key, [order])
-            merged_copy = self._stage(spec, merged)
+            merged_copy, scratch = self._stage(spec, merged)
         finally:
             staged.unpersist()
         self._write(spec, merged_copy, self.path(spec), dynamic=True, spread=False)
+        self._discard(scratch)
         return self.read(spec)

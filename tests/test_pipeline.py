@@ -167,3 +167,13 @@ def test_stream_batch_applied_twice_changes_nothing(spark, scratch):
     again = sorted(map(tuple, upsert_poll_batch(wh, earlier).collect()))
     assert first == again
     assert magnitudes(wh.read(STREAM_RAW_TABLE)) == {"E1": 7.1, "E2": 3.0}
+
+
+def test_merge_leaves_no_scratch_copy(spark, scratch):
+    spec = TableSpec("t", key="k", partition_column="d")
+    wh = Warehouse(spark, os.path.join(scratch, "wh"))
+    wh.replace(spec, spark.createDataFrame([("a", dt.date(2026, 1, 1), 1)], "k string, d date, v int"))
+    wh.merge(spec, spark.createDataFrame([("a", dt.date(2026, 1, 1), 2)], "k string, d date, v int"))
+    left = os.path.join(scratch, "wh", "_scratch", "t")
+    assert not os.path.isdir(left) or os.listdir(left) == []
+    assert [tuple(r) for r in wh.read(spec).collect()] == [("a", 2, dt.date(2026, 1, 1))]
