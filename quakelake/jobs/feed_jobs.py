@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quakelake.operators.checks import GateFailed
-from quakelake.operators.feed_health import poll_health, same_instant_identities
+from quakelake.operators.feed_health import poll_health, report_delay, same_instant_identities
 from quakelake.operators.sketches import distinct_per_group
 from quakelake.plans import pipeline
 from quakelake.sources import bronze
@@ -253,3 +253,10 @@ SELECT datetime AS event_datetime, coordinates, count(*) AS identities,
        min(event_id) AS first_event_id, max(event_id) AS last_event_id
 FROM keys GROUP BY datetime, coordinates HAVING count(*) > 1"""
 )
+
+
+def feed_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, the delay between a quake's event time and the first poll
+    that listed it: count, median, 90th percentile, maximum and late quakes."""
+    use_utc(spark)
+    return report_delay(pipeline.polled_raw_rows(_polls(spark, data_dir)))

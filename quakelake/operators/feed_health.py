@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quakelake.functions.timeparts import hours_between
 from quakelake.sources.feed import SUCCESS_STATUS, payload_records
 
 
@@ -52,3 +53,40 @@ def same_instant_identities(rows: DataFrame) -> DataFrame:
         .where(F.col("identities") > 1)
         .withColumnRenamed("datetime", "event_datetime")
     )
+
+
+# Rank accuracy of the delay percentiles: the value returned for a fraction
+# p lies within p +/- 1/DELAY_ACCURACY of the true rank.
+DELAY_ACCURACY = 10_000
+
+
+def report_delay(rows: DataFrame, late_hours: float = 24.0) -> DataFrame:
+    """Per feed, how long quakes took to appear: for each quake (``event_id``)
+    the hours from its event time to the first poll of the feed that listed
+    it, summarised as the number of quakes, the median and 90th percentile
+    (quantile sketches merged across tasks, never a sorted group), the
+    maximum and the number of quakes first listed more than ``late_hours``
+    after they occurred.  ``rows`` carries ``network``, ``event_id``,
+    ``datetime`` and ``polled_at``."""
+    first = rows.groupBy("network", "event_id").agg(
+        F.min("polled_at").alias("first_listed"), F.min("datetime").alias("event_time")
+    )
+    delay = hours_between(F.col("first_listed"), F.col("event_time"))
+    quantiles = F.percentile_approx(delay, [0.5, 0.9], DELAY_ACCURACY)
+    return (
+        first.groupBy("network")
+        .agg(
+            F.count(F.lit(1)).alias("quakes"),
+            quantiles.alias("q"),
+            F.max(delay).alias("max_delay_hours"),
+            F.count_if(delay > F.lit(late_hours)).alias("late_quakes"),
+        )
+        .select(
+            "network",
+            "quakes",
+            F.col("q")[0].alias("median_delay_hours"),
+            F.col("q")[1].alias("p90_delay_hours"),
+            "max_delay_hours",
+            "late_quakes",
+        )
+    )

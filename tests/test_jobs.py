@@ -151,3 +151,34 @@ def test_incremental_catchup_against_a_day_by_day_simulation(spark, sf001, scrat
         con.execute("CREATE OR REPLACE TABLE quake_facts_t AS SELECT * FROM facts_next")
     problem = oracle.diff(facts, con, "SELECT * FROM quake_facts_t")
     assert problem is None, problem
+
+
+def test_report_delay_against_python(spark, sf001, duck_sf001):
+    import datetime as dt
+    import math
+
+    first: dict[tuple[str, str], tuple] = {}
+    rows = duck_sf001.sql(
+        "SELECT network, polled_at, body FROM feed_polls WHERE http_status = 200"
+    ).fetchall()
+    for network, polled_at, body in rows:
+        records = ((json.loads(body) if body else {}).get("Infogempa") or {}).get("gempa") or []
+        for rec in records:
+            key = hashlib.sha256((rec["DateTime"] + rec["Coordinates"]).encode()).hexdigest()[:16]
+            when = dt.datetime.fromisoformat(rec["DateTime"])
+            seen = first.get((network, key))
+            first[(network, key)] = (min(seen[0], polled_at) if seen else polled_at, when)
+    delays: dict[str, list[float]] = {}
+    for (network, _), (listed, when) in first.items():
+        delays.setdefault(network, []).append((listed - when).total_seconds() / 3600)
+    got = {r.network: r for r in feed_jobs.feed_report_delay(spark, sf001).collect()}
+    assert set(got) == set(delays)
+    for network, values in delays.items():
+        values.sort()
+        row = got[network]
+        assert row.quakes == len(values)
+        assert row.max_delay_hours == pytest.approx(values[-1])
+        assert row.late_quakes == sum(v > 24 for v in values)
+        for p, value in ((0.5, row.median_delay_hours), (0.9, row.p90_delay_hours)):
+            rank = values.index(min(values, key=lambda v: abs(v - value)))
+            assert abs(rank + 1 - math.ceil(p * len(values))) <= 1
