@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, packing
+from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, packing, quality_rules
 from quakelake.llm.staging import staged
 
 
@@ -69,3 +69,13 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
         "doc_id", held_out.alias("held_out"), language_id.predicted_language(F.col("text"), profiles).alias("guess")
     )
     return guess.select("doc_id", "held_out", F.col("guess.lang").alias("lang_pred"), "guess.score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts behind the quality rules for every document and whether it is kept.
+    Texts under ten words or with over a fifth of their words repeated fail at once."""
+    measures = staged(quality_rules.measured(_table(spark, data_dir, "documents")), "measures")
+    failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    return quality_rules.judged(measures, ~failed).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept"
+    )
