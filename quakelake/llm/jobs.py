@@ -10,8 +10,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, packing, quality_rules
-from quakelake.llm.staging import staged
+from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, packing, quality_rules, vector_search, warc
+from quakelake.llm.staging import shuffle_partitions, staged
+from quakelake.session import run_folder
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -79,3 +80,20 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality_rules.judged(measures, ~failed).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"), "kept"
     )
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten vectors most like every hundredth one, by integer inner product."""
+    usable = F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < float("inf")) & ~F.isnan(x))
+    scaled = F.transform("embedding", lambda x: F.floor(1024 * x.cast("double")))
+    vectors = _table(spark, data_dir, "embeddings").where(usable & F.col("vec_id").isNotNull())
+    vectors = staged(vectors.select("vec_id", scaled.alias("vector")), "vectors")
+    return vector_search.nearest(vectors.where("vec_id % 100 = 0"), vectors, 10)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page written to web archives and read back, without its payload."""
+    folder = run_folder(spark, "llm/archives")
+    archives = staged(warc.write_archives(_table(spark, data_dir, "pages"), folder), "archive-list")
+    pages = warc.read_archives(archives.repartition(shuffle_partitions(archives), "path"))
+    return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
