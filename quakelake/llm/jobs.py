@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, packing, quality_rules, vector_search, warc
+from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, ngram_model, packing, quality_rules, vector_search, warc
 from quakelake.llm.staging import shuffle_partitions, staged
 from quakelake.session import run_folder
 
@@ -97,3 +97,20 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     archives = staged(warc.write_archives(_table(spark, data_dir, "pages"), folder), "archive-list")
     pages = warc.read_archives(archives.repartition(shuffle_partitions(archives), "path"))
     return pages.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How probable every document is under a bigram model of the collection.  A
+    seventh of the documents is held out: the model doesn't learn from them."""
+    documents = _table(spark, data_dir, "documents")
+    held_out = _fold(7) == 2
+    model = ngram_model.learn(documents.where(~held_out))
+    return ngram_model.scored(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.train_words).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
