@@ -10,7 +10,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, ngram_model, packing, quality_rules, vector_search, warc
+from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, ngram_model, packing, quality_rules, repeated_passages, vector_search, warc
 from quakelake.llm.staging import shuffle_partitions, staged
 from quakelake.session import run_folder
 
@@ -114,3 +114,16 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each document repeats passages of 100 bytes or more, and a
+    checksum of what remains."""
+    cut = repeated_passages.without_repeats(_table(spark, data_dir, "documents"))
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).cast("long").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
