@@ -15,7 +15,12 @@ from quakelake.llm.staging import shuffle_partitions, staged
 from quakelake.session import run_folder
 
 
+#: Rows that go to Python at once.  Whole texts are large, and both sides hold a batch in memory.
+BATCH_ROWS = 1000
+
+
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

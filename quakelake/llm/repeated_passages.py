@@ -34,8 +34,11 @@ LENGTH = 100
 GRAM = 32
 _PLACE_BITS = np.uint64(24)
 _PLACE = np.uint64((1 << 24) - 1)
-_LONGEST_BLOCK = 1 << 23
-_HELD_SEGMENTS = 1_000_000
+_LONGEST_BLOCK = 1 << 20
+_HELD_SEGMENTS = 250_000
+
+#: How segments travel between tasks: packed arrays of these types.
+_PACKED = {"anchors": "<u8", "contents": "<u8", "docs": "<i8", "starts": "<u4", "strings": "<u1"}
 
 
 class Segments(NamedTuple):
@@ -73,7 +76,8 @@ def segments(block: Block, length: int) -> Segments:
     back = anchor - start
     content = span_hashes(data, start, start + strings + length - 1)
     content = mixed(content ^ (back * 1000 + strings).astype(np.uint64))
-    return Segments(rows[first], start, strings, back, grams[anchor], content)
+    # Anchors have low hashes by choice; scrambled again they spread evenly.
+    return Segments(rows[first], start, strings, back, mixed(grams[anchor]), content)
 
 
 def parts(texts: pa.Array, length: int) -> Iterator[tuple[int, int, Block]]:
@@ -155,11 +159,9 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         return [c[~repeat] for c in columns], [c[repeat] for c in columns]
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["shard", "anchors", "contents", "docs", "starts", "strings"]
-
         def packed(columns: list[np.ndarray], cuts: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
             blobs = [pa.array([c[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for c in columns]
-            return pa.record_batch([pa.array(shard.astype(np.int32)), *blobs], names=names)
+            return pa.record_batch([pa.array(shard.astype(np.int32)), *blobs], names=["shard", *_PACKED])
 
         def flush(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
             first, repeats = folded(held)
@@ -176,7 +178,8 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             for first, before, block in parts(batch.column(1), length):
                 s = segments(block, length)
                 if len(s.row):
-                    held.append([s.anchor, s.content, docs[first + s.row], s.start - block.starts[s.row] + before, s.strings])
+                    found = [s.anchor, s.content, docs[first + s.row], s.start - block.starts[s.row] + before, s.strings]
+                    held.append([c.astype(t) for c, t in zip(found, _PACKED.values(), strict=True)])
                     size += len(s.row)
                 if size > _HELD_SEGMENTS:
                     yield from flush(held)
@@ -185,14 +188,14 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             yield from flush(held)
 
     def settle(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        types = {"anchors": "u8", "contents": "u8", "docs": "i8", "starts": "i8", "strings": "i8"}
-        held = [[np.frombuffer(x.as_py(), t) for x in table[name]] for name, t in types.items()]
+        held = [[np.frombuffer(x.as_buffer(), t) for x in table[name]] for name, t in _PACKED.items()]
         if key[0].as_py() < 0:
             _, _, docs, starts, strings = (np.concatenate(c) for c in held)
         else:
             first, (_, _, docs, starts, strings) = folded(list(zip(*held, strict=True)))
             anchors, n = np.unique(first[0], return_counts=True)
             save_array(f"{folder}/shared-{key[0].as_py()}", anchors[n > 1])
+        starts = starts.astype(np.int64)
         return pa.Table.from_batches([_spans(docs, starts, starts + strings + length - 1)])
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
