@@ -11,16 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, ngram_model, packing, quality_rules, repeated_passages, vector_search, warc
-from quakelake.llm.staging import shuffle_partitions, staged
+from quakelake.llm.staging import shuffle_partitions, staged, use_small_batches
 from quakelake.session import run_folder
 
 
-#: Rows that go to Python at once.  Whole texts are large, and both sides hold a batch in memory.
-BATCH_ROWS = 1000
-
-
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+    use_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 

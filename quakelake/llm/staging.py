@@ -4,11 +4,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quakelake.session import run_folder
 
+#: Rows that go to Python at once.
+BATCH_ROWS = 1000
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Sends texts to Python in small batches.  Whole texts are large, and both
+    sides hold a batch in memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
+
 
 def staged(df: DataFrame, step: str) -> DataFrame:
     """Writes ``df`` once under the shared folder and returns the table read back.
