@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, packing
 from quakelake.llm.jobs import vocabulary_path
-from quakelake.llm.staging import staged
+from quakelake.llm.staging import staged, use_small_batches
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Sets ``lang`` from the text, by profiles learned from the labelled
     documents; documents without a recognisable language go."""
+    use_small_batches(spark)
     return language_id.identified(docs, language_id.learn_profiles(docs))
 
 
@@ -27,6 +28,7 @@ def remove_boilerplate_lines(spark: SparkSession, docs: DataFrame, data_dir: str
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keeps one document of each class of near copies."""
+    use_small_batches(spark)
     return near_duplicates.without_near_duplicates(docs)
 
 
@@ -37,6 +39,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Gives every piece of every document its place in a training sequence."""
+    use_small_batches(spark)
     pieces = packing.token_pieces(docs, vocabulary_path())
     return packing.packed(staged(pieces.drop("ids"), "pieces"))
 
