@@ -93,12 +93,14 @@ def _merged(table: pa.Table, dtype: str) -> tuple[np.ndarray, np.ndarray]:
 
 def discounts(ones: int, twos: int, threes: int, fours: int) -> np.ndarray:
     """What to take off a count of 0, 1, 2, and 3 or more, from how many entries
-    have a count of 1 to 4.  Where a corpus lacks some of them, half a count."""
+    have a count of 1 to 4.  Half a count where a small or odd corpus gives no
+    usable discount, so that something is always left for unseen words."""
     if not (ones and twos and threes and fours):
         return np.array([0.0, 0.5, 0.5, 0.5])
     y = ones / (ones + 2 * twos)
-    found = [0.0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes]
-    return np.clip(found, 0, [0, 1, 2, 3])
+    found = np.array([0.0, 1 - 2 * y * twos / ones, 2 - 3 * y * threes / twos, 3 - 4 * y * fours / threes])
+    usable = (found > 0) & (found < np.arange(4))
+    return np.where(usable | (np.arange(4) == 0), found, 0.5)
 
 
 @dataclass(frozen=True)
