@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 # suffixes such as "15d" or "2f"; the pattern keeps those out.
 DECIMAL_PATTERN = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
+# Date, time to the minute or finer, and "Z" or an offset.
+INSTANT_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d+)?)?(Z|[+-]\d{2}:\d{2})$"
+
 # Length of the quake identity: a prefix of the SHA-256 hex digest.
 EVENT_KEY_LENGTH = 16
 
@@ -28,6 +31,14 @@ def number_or_null(text: Column | str) -> Column:
     return F.when(t.rlike(DECIMAL_PATTERN), t.try_cast("double"))
 
 
+def instant_or_null(text: Column | str) -> Column:
+    """Text with a full date, a time and an offset read as an instant, else
+    null.  Spark's own cast would complete a bare time or year from today's
+    date and read text without an offset in the session's zone."""
+    t = _col(text)
+    return F.when(t.rlike(INSTANT_PATTERN), t.try_cast("timestamp"))
+
+
 def fail_when_null(value: Column, message: str, shown: Column | None = None) -> Column:
     """Return ``value``, failing the running job on the first null.
 
@@ -57,7 +68,7 @@ def event_key(date_time: Column | str, coordinates: Column | str) -> Column:
 def parse_event_time(text: Column | str) -> Column:
     """ISO-8601 text with an offset read as an instant; unreadable text fails the job."""
     t = _col(text)
-    return fail_when_null(t.try_cast("timestamp"), "unreadable DateTime", t)
+    return fail_when_null(instant_or_null(t), "unreadable DateTime", t)
 
 
 def parse_magnitude(text: Column | str) -> Column:

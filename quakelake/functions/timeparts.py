@@ -44,8 +44,10 @@ def local_hour(ts: Column, zone: str = "UTC") -> Column:
     if _is_utc(zone):
         micros = F.unix_micros(ts)
         return F.timestamp_micros(micros - F.pmod(micros, F.lit(MICROS_PER_HOUR)))
-    floored = F.date_trunc("hour", _wall_clock(ts, zone))
-    return F.convert_timezone(F.lit(zone), F.lit(_session_zone()), floored).cast("timestamp")
+    # Taken off the instant itself: where clocks go back, a local hour names two instants.
+    wall, micros = _wall_clock(ts, zone), F.unix_micros(ts)
+    seconds = F.minute(wall) * 60 + F.floor(F.second(wall))
+    return F.timestamp_micros(micros - seconds * 1_000_000 - F.pmod(micros, F.lit(1_000_000)))
 
 
 def utc_iso_text(ts: Column) -> Column:

@@ -20,7 +20,7 @@ from quakelake.plans.warehouse import RAW_TABLE
 from quakelake.schemas import RAW_COLUMNS
 from quakelake.sources import bronze
 from quakelake.jobs.inputs import load, workspace
-from quakelake.jobs.layer_jobs import FACTS_FROM_STG_SQL, STAGED_FROM_SRC_SQL
+from quakelake.jobs.layer_jobs import FACTS_FROM_STG_SQL
 
 # Date range of the monthly range scan.
 RANGE_SCAN_FROM = "2026-03-01"
@@ -359,26 +359,3 @@ def full_rebuild_from_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.full_rebuild(_snapshots(spark, data_dir), warehouse)
 
 
-# DuckDB: replay of snapshots from 15 May 2026 over raw_quakes, then staging
-# and facts rebuilt from the result.
-BACKFILL_REFRESH_SQL = (
-    REPLAY_ALL_SQL.format(date_from="DATE '2026-05-15'")
-    + ", src AS (SELECT * FROM replayed), stg AS ("
-    + STAGED_FROM_SRC_SQL
-    + ") "
-    + FACTS_FROM_STG_SQL
-)
-
-# DuckDB: every layer rebuilt from the snapshots alone.
-FULL_REBUILD_FROM_BRONZE_SQL = (
-    RAW_RECORDS_SQL
-    + """, src AS (
-  SELECT * EXCLUDE (rn, pos) FROM (
-    SELECT *, row_number() OVER (PARTITION BY event_id
-        ORDER BY ingestion_date DESC, CAST(source_file AS BLOB) DESC, pos DESC) AS rn
-    FROM raw) WHERE rn = 1
-), stg AS ("""
-    + STAGED_FROM_SRC_SQL
-    + ") "
-    + FACTS_FROM_STG_SQL
-)

@@ -18,9 +18,8 @@ from quakelake.plans import pipeline
 from quakelake.sources import bronze
 from quakelake.sources.feed import unwrap_payloads
 from quakelake.streaming.ingest import ingest_stream, seed_stream_table
-from quakelake.jobs.health_jobs import SUMMARY_OF_SQL
 from quakelake.jobs.inputs import load, workspace
-from quakelake.jobs.layer_jobs import FACTS_FROM_STG_SQL, FACTS_UTC_SQL, STAGED_FROM_SRC_SQL, STAGED_UTC_SQL
+from quakelake.jobs.layer_jobs import FACTS_FROM_STG_SQL, FACTS_UTC_SQL, STAGED_UTC_SQL
 from quakelake.session import use_utc
 
 # Run time of the hourly run over the landed polls.
@@ -112,8 +111,7 @@ WITH ok AS (
     CASE WHEN json_type(r, '$.Dirasakan') IS NULL THEN '' ELSE r->>'Dirasakan' END AS dirasakan,
     polled_at AT TIME ZONE 'UTC' AS ingestion_time,
     CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS ingestion_date,
-    'network=' || network || '/ingestion_date=' || CAST(CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS VARCHAR)
-      || '/earthquakes.json' AS source_file,
+    'network=' || network || '/ingestion_date=' || CAST(CAST(polled_at AT TIME ZONE 'UTC' AS DATE) AS VARCHAR) AS source_file,
     poll_id, pos
   FROM rec
 ), batch AS (
@@ -174,34 +172,6 @@ def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
         return stopped.result.summary
 
 
-# DuckDB: live ingest over raw_quakes, staging and facts advanced
-# incrementally, and the summary at 1 July 2026 01:00 UTC.
-HOURLY_RUN_SQL = (
-    POLLED_RAW_SQL
-    + ", "
-    + STAGED_UTC_SQL
-    + """, src AS (SELECT * FROM ingested WHERE (SELECT max(ingestion_time) FROM staged) IS NULL
-                     OR ingestion_time > (SELECT max(ingestion_time) FROM staged)),
-delta_staged AS ("""
-    + STAGED_FROM_SRC_SQL
-    + """), staged_after AS (
-  SELECT * FROM staged WHERE event_id NOT IN (SELECT event_id FROM delta_staged)
-  UNION ALL SELECT * FROM delta_staged
-), """
-    + FACTS_UTC_SQL
-    + """, stg AS (SELECT * FROM staged_after WHERE (SELECT max(event_datetime) FROM facts) IS NULL
-                      OR event_datetime > (SELECT max(event_datetime) FROM facts)),
-delta_facts AS ("""
-    + FACTS_FROM_STG_SQL
-    + """), facts_after AS (
-  SELECT * FROM facts WHERE event_id NOT IN (SELECT event_id FROM delta_facts)
-  UNION ALL SELECT * FROM delta_facts
-)"""
-    + SUMMARY_OF_SQL.format(facts="facts_after", as_of="TIMESTAMP '2026-07-01 01:00:00'")
-    + "SELECT * FROM summary"
-)
-
-
 def incremental_catchup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Runs ingest, staging and facts once per UTC day of landed polls over
     the landed tables; returns the final facts."""

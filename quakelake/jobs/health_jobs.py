@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quakelake.operators import checks, summary
 from quakelake.plans.layers import recent_strong_events as strongest_recent
-from quakelake.jobs.inputs import load
+from quakelake.plans.warehouse import SUMMARY_TABLE
+from quakelake.jobs.inputs import load, workspace
 
 # Run time of the health report on the landed fact table.
 REPORT_AS_OF = "2026-05-06T06:00:00Z"
@@ -40,51 +41,16 @@ WITH facts AS (SELECT * REPLACE (event_datetime AT TIME ZONE 'UTC' AS event_date
                                  ingestion_time AT TIME ZONE 'UTC' AS ingestion_time) FROM quake_facts)
 """
 
-# DuckDB: every summary measure of a fact relation ``{facts}`` at the run
-# time ``{as_of}`` (a zone-free UTC timestamp literal), as relation ``summary``.
-SUMMARY_OF_SQL = """, stats AS (
-  SELECT {as_of} AS run_time,
-         count(*) AS total_records,
-         count(DISTINCT event_date) AS distinct_days_covered,
-         round(min(magnitude), 1) AS min_magnitude,
-         round(max(magnitude), 1) AS max_magnitude,
-         round(avg(magnitude), 2) AS avg_magnitude,
-         CAST(sum(CASE WHEN magnitude >= 6 THEN 1 ELSE 0 END) AS BIGINT) AS high_magnitude_count,
-         CAST(sum(CASE WHEN magnitude >= 7 THEN 1 ELSE 0 END) AS BIGINT) AS major_earthquake_count,
-         max(event_datetime) AS latest_event_datetime,
-         round(epoch({as_of} - max(event_datetime)) / 3600, 2) AS freshness_lag_hours,
-         CAST(sum(CASE WHEN NOT magnitude_valid THEN 1 ELSE 0 END) AS BIGINT) AS invalid_magnitude_count,
-         CAST(sum(CASE WHEN NOT depth_valid THEN 1 ELSE 0 END) AS BIGINT) AS invalid_depth_count,
-         CAST(sum(CASE WHEN latitude IS NULL OR longitude IS NULL THEN 1 ELSE 0 END) AS BIGINT)
-           AS unparseable_coord_count,
-         max(ingestion_time) AS latest_ingestion_time,
-         count(DISTINCT ingestion_date) AS distinct_ingestion_dates
-  FROM {facts}
-), summary AS (
-  SELECT *,
-    CASE WHEN freshness_lag_hours > 12 THEN 'FAILED' WHEN freshness_lag_hours > 2 THEN 'WARNING' ELSE 'OK' END
-      AS freshness_status,
-    CASE WHEN major_earthquake_count > 0 THEN 'WARNING' ELSE 'OK' END AS anomaly_status,
-    CASE WHEN invalid_magnitude_count > 0 OR invalid_depth_count > 0 THEN 'WARNING' ELSE 'OK' END
-      AS quality_status,
-    CASE WHEN freshness_lag_hours > 12 THEN 'FAILED'
-         WHEN freshness_lag_hours > 2 OR major_earthquake_count > 0
-              OR invalid_magnitude_count > 0 OR invalid_depth_count > 0 THEN 'WARNING'
-         ELSE 'OK' END AS pipeline_status
-  FROM stats
-)
-"""
-
-# DuckDB: the summary of the landed fact table at the report time.
-SUMMARY_STATS_SQL = FACTS_SQL + SUMMARY_OF_SQL.format(facts="facts", as_of="TIMESTAMP '2026-05-06 06:00:00'")
 
-
-def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one-row health summary of the fact table at the report time."""
+def _summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.quality_summary(_facts(spark, data_dir), REPORT_AS_OF)
 
 
-QUALITY_SUMMARY_SQL = SUMMARY_STATS_SQL + "SELECT * FROM summary"
+def quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replaces the summary table with the one-row health summary of the fact
+    table at the report time, and returns the stored table."""
+    warehouse, _ = workspace(spark, "quality_summary")
+    return warehouse.replace(SUMMARY_TABLE, _summary(spark, data_dir))
 
 
 def coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -92,85 +58,46 @@ def coverage_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.coverage_stats(_facts(spark, data_dir))
 
 
-COVERAGE_STATS_SQL = (
-    SUMMARY_STATS_SQL + "SELECT total_records, distinct_days_covered, distinct_ingestion_dates FROM summary"
-)
-
-
 def magnitude_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rounded minimum, maximum and mean magnitude of the fact table."""
     return summary.magnitude_stats(_facts(spark, data_dir))
 
 
-MAGNITUDE_STATS_SQL = SUMMARY_STATS_SQL + "SELECT min_magnitude, max_magnitude, avg_magnitude FROM summary"
-
-
 def severity_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows of magnitude 6 or more and 7 or more."""
     return summary.severity_counts(_facts(spark, data_dir))
 
 
-SEVERITY_COUNTS_SQL = SUMMARY_STATS_SQL + "SELECT high_magnitude_count, major_earthquake_count FROM summary"
-
-
 def invalid_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fact rows with invalid magnitude, invalid depth or unsplittable coordinates."""
     return summary.invalid_counts(_facts(spark, data_dir))
 
 
-INVALID_COUNTS_SQL = (
-    SUMMARY_STATS_SQL
-    + "SELECT invalid_magnitude_count, invalid_depth_count, unparseable_coord_count FROM summary"
-)
-
-
 def freshness_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hours from the newest fact event to the report time."""
     return summary.freshness_lag(_facts(spark, data_dir), REPORT_AS_OF)
 
 
-FRESHNESS_LAG_SQL = (
-    SUMMARY_STATS_SQL
-    + "SELECT run_time, latest_event_datetime, freshness_lag_hours, latest_ingestion_time FROM summary"
-)
-
-
 def freshness_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Freshness lag at the report time and its grade."""
-    return quality_summary(spark, data_dir).select("freshness_lag_hours", "freshness_status")
-
-
-FRESHNESS_STATUS_SQL = SUMMARY_STATS_SQL + "SELECT freshness_lag_hours, freshness_status FROM summary"
+    return _summary(spark, data_dir).select("freshness_lag_hours", "freshness_status")
 
 
 def anomaly_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count of major quakes and the anomaly grade."""
-    return quality_summary(spark, data_dir).select("major_earthquake_count", "anomaly_status")
-
-
-ANOMALY_STATUS_SQL = SUMMARY_STATS_SQL + "SELECT major_earthquake_count, anomaly_status FROM summary"
+    return _summary(spark, data_dir).select("major_earthquake_count", "anomaly_status")
 
 
 def quality_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Invalid magnitude and depth counts and the quality grade."""
-    return quality_summary(spark, data_dir).select(
+    return _summary(spark, data_dir).select(
         "invalid_magnitude_count", "invalid_depth_count", "quality_status"
     )
 
 
-QUALITY_STATUS_SQL = (
-    SUMMARY_STATS_SQL + "SELECT invalid_magnitude_count, invalid_depth_count, quality_status FROM summary"
-)
-
-
 def overall_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """The worst of the three grades at the report time."""
-    return quality_summary(spark, data_dir).select("freshness_lag_hours", "major_earthquake_count", "pipeline_status")
-
-
-OVERALL_STATUS_SQL = (
-    SUMMARY_STATS_SQL + "SELECT freshness_lag_hours, major_earthquake_count, pipeline_status FROM summary"
-)
+    return _summary(spark, data_dir).select("freshness_lag_hours", "major_earthquake_count", "pipeline_status")
 
 
 def overall_status_configured(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,29 +105,9 @@ def overall_status_configured(spark: SparkSession, data_dir: str) -> DataFrame:
     return summary.configured_status(_facts(spark, data_dir), REPORT_AS_OF, RELAXED_WARN_HOURS, RELAXED_FAIL_HOURS)
 
 
-OVERALL_STATUS_CONFIGURED_SQL = (
-    SUMMARY_STATS_SQL
-    + """, relaxed AS (
-  SELECT freshness_lag_hours, major_earthquake_count,
-         invalid_magnitude_count + invalid_depth_count AS invalid_count FROM summary
-)
-SELECT *, CASE WHEN freshness_lag_hours > 24 THEN 'FAILED'
-               WHEN freshness_lag_hours > 6 OR major_earthquake_count > 0 OR invalid_count > 0 THEN 'WARNING'
-               ELSE 'OK' END AS pipeline_status
-FROM relaxed"""
-)
-
-
 def status_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The operator's status line at the report time."""
-    return summary.status_report(quality_summary(spark, data_dir))
-
-
-STATUS_REPORT_SQL = (
-    SUMMARY_STATS_SQL
-    + """SELECT run_time, total_records, max_magnitude, freshness_lag_hours, pipeline_status,
-       freshness_status, anomaly_status, quality_status FROM summary"""
-)
+    return summary.status_report(_summary(spark, data_dir))
 
 
 def recent_strong_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -316,51 +223,10 @@ def check_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.check_suite(staged, facts, summary.quality_summary(facts, REPORT_AS_OF), REPORT_AS_OF)
 
 
-CHECK_SUITE_SQL = (
-    SUMMARY_STATS_SQL
-    + """, counts AS (
-  SELECT 'staged_quakes' AS table_name, 'unique_event_id' AS check_name,
-         (SELECT count(*) FROM (SELECT event_id FROM staged_quakes WHERE event_id IS NOT NULL
-                                GROUP BY event_id HAVING count(*) > 1)) AS failures
-  UNION ALL SELECT 'staged_quakes', 'not_null_event_id', (SELECT count(*) FROM staged_quakes WHERE event_id IS NULL)
-  UNION ALL SELECT 'staged_quakes', 'not_null_event_datetime',
-                   (SELECT count(*) FROM staged_quakes WHERE event_datetime IS NULL)
-  UNION ALL SELECT 'staged_quakes', 'not_null_magnitude', (SELECT count(*) FROM staged_quakes WHERE magnitude IS NULL)
-  UNION ALL SELECT 'staged_quakes', 'accepted_values_magnitude_category',
-                   (SELECT count(DISTINCT magnitude_category) FROM staged_quakes WHERE magnitude_category NOT IN
-                      ('micro', 'minor', 'light', 'moderate', 'strong', 'major', 'great'))
-  UNION ALL SELECT 'staged_quakes', 'accepted_values_depth_category',
-                   (SELECT count(DISTINCT depth_category) FROM staged_quakes
-                    WHERE depth_category NOT IN ('shallow', 'intermediate', 'deep'))
-  UNION ALL SELECT 'staged_quakes', 'coordinates_in_box',
-                   (SELECT count(*) FROM staged_quakes
-                    WHERE latitude < -11 OR latitude > 6 OR longitude < 95 OR longitude > 141)
-  UNION ALL SELECT 'staged_quakes', 'magnitude_positive', (SELECT count(*) FROM staged_quakes WHERE magnitude <= 0)
-  UNION ALL SELECT 'staged_quakes', 'no_future_events',
-                   (SELECT count(*) FROM staged_quakes
-                    WHERE event_datetime > TIMESTAMPTZ '2026-05-06 06:00:00+00' + INTERVAL 1 HOUR)
-  UNION ALL SELECT 'quake_facts', 'unique_event_id',
-         (SELECT count(*) FROM (SELECT event_id FROM quake_facts WHERE event_id IS NOT NULL
-                                GROUP BY event_id HAVING count(*) > 1))
-  UNION ALL SELECT 'quake_facts', 'not_null_event_id', (SELECT count(*) FROM quake_facts WHERE event_id IS NULL)
-  UNION ALL SELECT 'quake_facts', 'not_null_event_datetime',
-                   (SELECT count(*) FROM quake_facts WHERE event_datetime IS NULL)
-  UNION ALL SELECT 'quake_facts', 'not_null_magnitude', (SELECT count(*) FROM quake_facts WHERE magnitude IS NULL)
-  UNION ALL SELECT 'quality_summary', 'not_null_pipeline_status',
-                   (SELECT count(*) FROM summary WHERE pipeline_status IS NULL)
-  UNION ALL SELECT 'quality_summary', 'accepted_values_pipeline_status',
-                   (SELECT count(DISTINCT pipeline_status) FROM summary
-                    WHERE pipeline_status NOT IN ('OK', 'WARNING', 'FAILED'))
-)
-SELECT table_name, check_name, CAST(failures AS BIGINT) AS failures, failures = 0 AS passed FROM counts"""
-)
-
-
 def sla_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The verdict of the status gate on the report-time summary.  A run
     applies it with ``checks.enforce_gate``, which raises ``GateFailed`` on a
     verdict that did not pass; this job reports the verdict row itself."""
-    return checks.sla_verdict(quality_summary(spark, data_dir))
+    return checks.sla_verdict(_summary(spark, data_dir))
 
 
-SLA_GATE_SQL = SUMMARY_STATS_SQL + "SELECT pipeline_status, pipeline_status <> 'FAILED' AS passed FROM summary"

@@ -20,24 +20,6 @@ from quakelake.jobs.inputs import load, workspace
 # DuckDB: a decimal number read from text, else null.
 _NUMBER = r"'^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$'"
 
-# DuckDB: the staging columns computed from raw rows in a relation ``src``.
-STAGED_FROM_SRC_SQL = rf"""
-SELECT event_id, datetime AS event_datetime, coordinates, magnitude, depth_km, wilayah, dirasakan,
-       ingestion_time, ingestion_date, source_file,
-       CASE WHEN regexp_matches(split_part(coordinates, ',', 1), {_NUMBER})
-            THEN TRY_CAST(trim(split_part(coordinates, ',', 1)) AS DOUBLE) END AS latitude,
-       CASE WHEN regexp_matches(split_part(coordinates, ',', 2), {_NUMBER})
-            THEN TRY_CAST(trim(split_part(coordinates, ',', 2)) AS DOUBLE) END AS longitude,
-       CASE WHEN magnitude < 3 THEN 'micro' WHEN magnitude < 4 THEN 'minor' WHEN magnitude < 5 THEN 'light'
-            WHEN magnitude < 6 THEN 'moderate' WHEN magnitude < 7 THEN 'strong' WHEN magnitude < 8 THEN 'major'
-            ELSE 'great' END AS magnitude_category,
-       CASE WHEN depth_km < 70 THEN 'shallow' WHEN depth_km < 300 THEN 'intermediate' ELSE 'deep' END
-         AS depth_category,
-       magnitude BETWEEN 0 AND 10 AS magnitude_valid,
-       depth_km > 0 AS depth_valid
-FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY ingestion_time DESC) AS rn FROM src)
-WHERE rn = 1
-"""
 
 # DuckDB: the fact columns computed from staging rows in a relation ``stg``.
 FACTS_FROM_STG_SQL = """
@@ -85,34 +67,16 @@ def coordinate_split(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-COORDINATE_SPLIT_SQL = (
-    "WITH " + RAW_UTC_SQL + ", src AS (SELECT * FROM raw), staged AS (" + STAGED_FROM_SRC_SQL + ") "
-    "SELECT event_id, latitude, longitude FROM staged"
-)
-
-
 def magnitude_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The magnitude class of each raw quake."""
     return _raw(spark, data_dir).select("event_id", classify.magnitude_category().alias("magnitude_category"))
 
 
-MAGNITUDE_CATEGORY_SQL = (
-    "WITH " + RAW_UTC_SQL + ", src AS (SELECT * FROM raw), staged AS (" + STAGED_FROM_SRC_SQL + ") "
-    "SELECT event_id, magnitude_category FROM staged"
-)
-
-
 def depth_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """The depth class of each raw quake."""
     return _raw(spark, data_dir).select("event_id", classify.depth_category().alias("depth_category"))
 
 
-DEPTH_CATEGORY_SQL = (
-    "WITH " + RAW_UTC_SQL + ", src AS (SELECT * FROM raw), staged AS (" + STAGED_FROM_SRC_SQL + ") "
-    "SELECT event_id, depth_category FROM staged"
-)
-
-
 def validity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each raw quake's magnitude and depth lie in range."""
     return _raw(spark, data_dir).select(
@@ -122,12 +86,6 @@ def validity_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-VALIDITY_FLAGS_SQL = (
-    "WITH " + RAW_UTC_SQL + ", src AS (SELECT * FROM raw), staged AS (" + STAGED_FROM_SRC_SQL + ") "
-    "SELECT event_id, magnitude_valid, depth_valid FROM staged"
-)
-
-
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
     """UTC calendar date and hour of each staged quake."""
     return _staged(spark, data_dir).select(
@@ -164,9 +122,6 @@ def staged_events_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.replace(STAGING_TABLE, staged_events(_raw(spark, data_dir)))
 
 
-STAGED_EVENTS_REBUILD_SQL = "WITH " + RAW_UTC_SQL + ", src AS (SELECT * FROM raw) " + STAGED_FROM_SRC_SQL
-
-
 def staged_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advances the landed staging table with raw rows ingested after its
     newest ingestion time."""
@@ -175,21 +130,6 @@ def staged_events_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.advance_staging(warehouse, _raw(spark, data_dir))
 
 
-STAGED_EVENTS_INCREMENTAL_SQL = (
-    "WITH "
-    + RAW_UTC_SQL
-    + ", "
-    + STAGED_UTC_SQL
-    + """, src AS (SELECT * FROM raw WHERE (SELECT max(ingestion_time) FROM staged) IS NULL
-                     OR ingestion_time > (SELECT max(ingestion_time) FROM staged)),
-delta AS ("""
-    + STAGED_FROM_SRC_SQL
-    + """)
-SELECT * FROM staged WHERE event_id NOT IN (SELECT event_id FROM delta)
-UNION ALL SELECT * FROM delta"""
-)
-
-
 def event_facts_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
     """Builds the fact table in full from the staging table."""
     warehouse, _ = workspace(spark, "event_facts_rebuild")

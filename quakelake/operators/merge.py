@@ -99,10 +99,13 @@ def newest_wins(
     return latest_per_key(candidates, key, ["_order"]).drop("_order")
 
 
-def high_water_mark(target: DataFrame, column: str) -> Column:
-    """The target's maximum of ``column`` as a scalar subquery (null when the
-    target is empty); Spark evaluates it once and uses it as a literal."""
-    return target.select(F.max(column)).scalar()
+def high_water_mark(target: DataFrame, column: str) -> Column | None:
+    """The target's maximum of ``column`` as a literal, ``None`` when it is empty."""
+    is_time = isinstance(target.schema[column].dataType, T.TimestampType)
+    newest = target.agg(F.unix_micros(F.max(column)) if is_time else F.max(column)).first()[0]
+    if newest is None:
+        return None
+    return F.timestamp_micros(F.lit(newest)) if is_time else F.lit(newest)
 
 
 def after_high_water(
@@ -114,9 +117,9 @@ def after_high_water(
     """Source rows strictly after the newest ``column`` value in ``target``.
 
     A missing or empty target is a first run and passes every row (an empty
-    target's maximum is null, which would otherwise pass nothing).
+    target's maximum is null, which would otherwise pass nothing).  The mark
+    is read first and compared as a literal, so the scan of ``source`` can
+    skip files and row groups by it.
     """
-    if target is None:
-        return source
-    mark = high_water_mark(target, target_column or column)
-    return source.where(mark.isNull() | (F.col(column) > mark))
+    mark = None if target is None else high_water_mark(target, target_column or column)
+    return source if mark is None else source.where(F.col(column) > mark)

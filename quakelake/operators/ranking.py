@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quakelake.session import run_folder
+
 
 def _names(cols: str | Sequence[str]) -> list[str]:
     return [cols] if isinstance(cols, str) else list(cols)
@@ -49,9 +51,11 @@ def sequence_number(
 
     Rows are range-partitioned on ``order`` and numbered inside each range;
     each range's offset is the running total of the sizes of the ranges
-    before it.  The offsets table has one row per range, so it is broadcast
-    with a size bound of ``partitions`` rows, and no step moves all rows into
-    one task.  Rows equal in ``order`` get distinct, arbitrary positions.
+    before it.  The numbered ranges are written once to the shared folder, so
+    sizes and rows come from the same cut: range bounds are sampled, and a
+    second sampling would cut elsewhere.  The offsets table has one row per
+    range, so it is broadcast with a size bound of ``partitions`` rows, and no
+    step moves all rows into one task.  Rows equal in ``order`` get distinct, arbitrary positions.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -59,6 +63,9 @@ def sequence_number(
     numbered = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_range").orderBy(*order))
     )
+    path = run_folder(spark, "numbered")
+    numbered.write.parquet(path)
+    numbered = spark.read.schema(numbered.schema).parquet(path)
     sizes = numbered.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))

@@ -183,13 +183,13 @@ class Warehouse:
         df.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(df.schema).parquet(path), path
 
-    def replace(self, spec: TableSpec, df: DataFrame, reads_target: bool = False) -> DataFrame:
+    def replace(self, spec: TableSpec, df: DataFrame) -> DataFrame:
         """Replaces the whole table with ``df`` and returns the stored table.
-        When ``df`` reads the table itself it is first materialised in
-        scratch space."""
+        An existing table is overwritten only after ``df`` has been computed
+        in scratch space, so a failing computation leaves it as it was."""
         stored = self._with_partition(spec, df)
         scratch = None
-        if reads_target:
+        if self._read_files(spec) is not None:
             stored, scratch = self._stage(spec, stored)
         self._write(spec, stored, self.path(spec), dynamic=False)
         if scratch is not None:
@@ -226,8 +226,11 @@ class Warehouse:
         columns = stored.drop(spec.partition_column) if spec.hidden_partition else stored
         if not same_columns(columns.schema, delta.schema):
             target = conform(columns, delta.schema)
-            merged = target.join(delta.select(spec.key), spec.key, "left_anti").unionByName(delta)
-            return self.replace(spec, merged, reads_target=True)
+            if order is None:
+                merged = target.join(delta.select(spec.key), spec.key, "left_anti").unionByName(delta)
+            else:
+                merged = latest_per_key(target.unionByName(delta), spec.key, [order])
+            return self.replace(spec, merged)
 
         # The delta is computed once: kept on the executors while its
         # partition values are listed and the merge runs.  A lost block is
@@ -237,7 +240,9 @@ class Warehouse:
             touched = [r[0] for r in staged.select(spec.partition_column).distinct().collect()]
             if not touched:
                 return self.read(spec)
-            stored_target = stored.where(F.col(spec.partition_column).isin(touched))
+            partition = F.col(spec.partition_column)
+            hit = partition.isin([t for t in touched if t is not None])
+            stored_target = stored.where(hit | partition.isNull() if None in touched else hit)
             delta_cols = staged.select(*stored_target.columns)
             if order is None:
                 kept = stored_target.join(delta_cols.select(spec.key), spec.key, "left_anti")

@@ -20,13 +20,15 @@ def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this setting names storage every executor reaches, and the
-    jobs keep their tables and scratch copies under it.  Only where it is
-    unset (a local session) a fresh folder is made and set.
+    jobs keep their tables and scratch copies under it.  A local session that
+    leaves it unset gets a fresh folder; on a cluster that is an error.
     """
     root = spark.conf.get(CHECKPOINT_SETTING, None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_SETTING} to storage that every executor reaches")
         root = tempfile.mkdtemp(prefix="quakelake-")
         spark.sparkContext.setCheckpointDir(root)
         root = spark.sparkContext.getCheckpointDir() or root

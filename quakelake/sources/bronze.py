@@ -12,18 +12,17 @@ from __future__ import annotations
 
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from quakelake import schemas
-from quakelake.functions.parsing import fail_when_null
+from quakelake.functions.parsing import fail_when_null, instant_or_null
 from quakelake.functions.timeparts import utc_iso_text
 from quakelake.operators.ranking import sequence_number
 from quakelake.sources.feed import with_records
 
-SNAPSHOT_FILE = "earthquakes.json"
-
 _RECORD_COUNT_ONLY = T.StructType([T.StructField("record_count", T.LongType())])
 
 
@@ -81,7 +80,7 @@ def snapshot_records(snapshots: DataFrame) -> DataFrame:
     gives two rows and an envelope without records gives none."""
     env = parse_envelopes(snapshots)
     ingestion_time = fail_when_null(
-        F.col("envelope.ingestion_time").try_cast("timestamp"),
+        instant_or_null("envelope.ingestion_time"),
         "unreadable envelope ingestion_time",
         F.col("envelope.ingestion_time"),
     )
@@ -117,12 +116,13 @@ def replay_plan(
 
 
 def snapshot_folder(network: str = "network", day: str = "ingestion_date", poll: str | None = None) -> F.Column:
-    """Relative path of the snapshot file written for a feed and day (and,
-    when keeping every poll, for one poll)."""
+    """Relative path of the folder that holds the snapshot of a feed and day
+    (and, when keeping every poll, of one poll).  The file inside is named by
+    Spark's writer and changes with each write; the folder does not."""
     parts = [F.lit("network="), F.col(network), F.lit("/ingestion_date="), F.col(day).cast("string")]
     if poll is not None:
         parts += [F.lit("/poll_id="), F.col(poll).cast("string")]
-    return F.concat(*parts, F.lit("/" + SNAPSHOT_FILE))
+    return F.concat(*parts)
 
 
 def daily_snapshots(polls: DataFrame, keep_all: bool = False) -> DataFrame:
@@ -169,17 +169,35 @@ def snapshots_of(parsed: DataFrame, keep_all: bool = False) -> DataFrame:
     )
 
 
+def _newer_than_stored(snapshots: DataFrame, root: str) -> DataFrame:
+    """Snapshots whose day has none under ``root`` yet, or only an earlier poll."""
+    try:
+        stored = read_bronze(snapshots.sparkSession, root)
+        if not stored.inputFiles():
+            return snapshots
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return snapshots
+        raise
+    polled = instant_or_null(F.get_json_object("content", "$.ingestion_time"))
+    stored = stored.select(F.col("snapshot_path").alias("stored_path"), polled.alias("stored_time"))
+    kept = snapshots.join(stored, F.col("snapshot_path") == F.col("stored_path"), "left")
+    later = F.col("stored_time").isNull() | (F.col("ingestion_time") > F.col("stored_time"))
+    return kept.where(later).select(*snapshots.columns)
+
+
 def write_snapshots(snapshots: DataFrame, root: str, keep_all: bool = False) -> None:
     """Writes envelopes from ``daily_snapshots`` under ``root``, partitioned by
     network and date (and poll with ``keep_all``).
 
     Dynamic partition overwrite replaces only the partitions written, so
-    other days survive and writing the same polls again replaces the same
-    partitions instead of adding copies.  Each partition holds one envelope
+    other days survive.  A stored daily snapshot gives way only to a later
+    poll: polls that land late and polls written before change nothing.  Each partition holds one envelope
     in one file; its name follows Spark's writer, and ``read_bronze`` reads
     a partition whatever its file is called.
     """
     parts = ["network", "ingestion_date"] + (["poll_id"] if keep_all else [])
+    snapshots = snapshots if keep_all else _newer_than_stored(snapshots, root)
     text = F.to_json(
         F.struct(
             utc_iso_text(F.col("ingestion_time")).alias("ingestion_time"),

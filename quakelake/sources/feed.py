@@ -25,10 +25,12 @@ def successful_polls(polls: DataFrame, dedupe: bool = True) -> DataFrame:
 
 
 def payload_records(body: Column | str = "body") -> Column:
-    """The record array at ``Infogempa.gempa``; an absent path (or an absent
-    body) gives an empty array, a body that is not JSON fails the job."""
+    """The record array at ``Infogempa.gempa``; an absent path (or a null body)
+    gives an empty array, a body that is blank or not JSON fails the job."""
     b = F.col(body) if isinstance(body, str) else body
-    parsed = F.from_json(b, schemas.PAYLOAD, {"mode": "FAILFAST"})
+    # from_json reads a blank text as null; this one it rejects.
+    text = F.when(b.rlike(r"^\s*$"), F.lit("blank body")).otherwise(b)
+    parsed = F.from_json(text, schemas.PAYLOAD, {"mode": "FAILFAST"})
     return F.coalesce(parsed["Infogempa"]["gempa"], F.array().cast(schemas.RECORDS))
 
 

@@ -11,33 +11,20 @@ from pyspark.sql import types as T
 from quakelake.functions import classify, parsing, status
 from quakelake.functions.timeparts import local_date, local_hour
 
-from samples import SAMPLE_KEYS
+from samples import SAMPLE_KEYS, SAMPLE_RECORDS
 
 
 def one_col(spark, values, type_="string"):
     return spark.createDataFrame([(v,) for v in values], f"v {type_}")
 
 
-def test_event_key_matches_known_digests(spark):
-    df = spark.createDataFrame(
-        [
-            ("2026-04-01T06:00:00+07:00", "-7.5,110.3"),
-            ("2026-04-01T04:30:00+07:00", "-8.1,115.2"),
-            ("2026-03-31T23:00:00+00:00", "-7.5,110.3"),
-        ],
-        "dt string, c string",
-    )
-    keys = [r[0] for r in df.select(parsing.event_key("dt", "c")).collect()]
-    assert keys == SAMPLE_KEYS + ["163fdfbf86c6cd53"]
-
-
 def test_event_key_is_sha256_prefix(spark):
     import hashlib
 
-    pairs = [("2026-01-01T00:00:00+07:00", "1.0, 2.0"), ("x", "é,ü")]
+    pairs = [(r["DateTime"], r["Coordinates"]) for r in SAMPLE_RECORDS] + [("x", "é,ü")]
     df = spark.createDataFrame(pairs, "dt string, c string")
     got = [r[0] for r in df.select(parsing.event_key("dt", "c")).collect()]
-    assert got == [hashlib.sha256((a + b).encode()).hexdigest()[:16] for a, b in pairs]
+    assert got == SAMPLE_KEYS + [hashlib.sha256("xé,ü".encode()).hexdigest()[:16]]
 
 
 def test_event_time_applies_offset(spark):
@@ -192,3 +179,21 @@ def test_configured_thresholds(spark):
         for r in df.select(status.pipeline_status("v", "z", ["z"], warn_hours=6, fail_hours=24)).collect()
     ]
     assert got == ["OK", "WARNING", "FAILED"]
+
+
+@pytest.mark.parametrize("text", ["10:15", "2026", "2026-02-11", "2026-02-11T10:15:00", "2026-02-11 +07:00"])
+def test_event_time_needs_date_time_and_offset(spark, text):
+    df = spark.createDataFrame([(text,)], "t string")
+    with pytest.raises(Exception, match="unreadable DateTime"):
+        df.select(parsing.parse_event_time("t")).collect()
+
+
+def test_local_hour_when_clocks_go_back(spark):
+    """01:30 comes twice in New York on 1 November 2026; each keeps its own hour."""
+    from pyspark.sql import functions as F
+
+    from quakelake.functions import timeparts
+
+    df = spark.sql("SELECT explode(array(timestamp'2026-11-01T05:30:10.5Z', timestamp'2026-11-01T06:30:10.5Z')) AS t")
+    hours = df.select(F.date_format(timeparts.local_hour(F.col("t"), "America/New_York"), "HH:mm:ss.SSS")).collect()
+    assert [r[0] for r in hours] == ["05:00:00.000", "06:00:00.000"]

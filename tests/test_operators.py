@@ -204,3 +204,14 @@ def test_source_freshness_grades(spark):
         row = checks.source_freshness(raw, as_of).first()
         assert row.status == want
     assert checks.source_freshness(raw, "2026-05-21T06:00:00Z").first().age_hours == pytest.approx(7.0)
+
+
+def test_positions_over_many_ranges(spark):
+    """Positions stay exact when the range bounds come from a sample of the rows."""
+    from pyspark.sql import functions as F
+
+    from quakelake.operators.ranking import sequence_number
+
+    rows = spark.range(0, 300_000, 1, 12).select(F.sha2(F.col("id").cast("string"), 256).alias("path"), "id")
+    numbered = sequence_number(rows, ["path"], "place", partitions=9).toPandas()
+    assert list(numbered.sort_values("path")["place"]) == list(range(1, 300_001))

@@ -60,7 +60,7 @@ def test_envelope_scan_reads_pretty_and_compact(spark):
         ("b/earthquakes.json", 0),
         ("b/earthquakes.json", 1),
     ]
-    assert out[0].ingestion_time == dt.datetime(2026, 4, 1, 6, 0)
+    assert out[0].ingestion_time == dt.datetime(2026, 2, 11, 23, 40)
     assert out[0].record == SAMPLE_RECORDS[0]
     counts = {r.snapshot_path: r.record_count for r in bronze.declared_record_count(snaps).collect()}
     assert counts == {"a/earthquakes.json": 2, "b/earthquakes.json": 2, "c/earthquakes.json": 0}
@@ -107,9 +107,9 @@ def test_daily_snapshots_write_and_read_back(spark, scratch):
     back = bronze.read_bronze(spark, root)
     recs = bronze.snapshot_records(back).orderBy("snapshot_path", "pos").collect()
     assert [r.snapshot_path for r in recs] == [
-        "network=nat/ingestion_date=2026-06-01/earthquakes.json",
-        "network=nat/ingestion_date=2026-06-01/earthquakes.json",
-        "network=nat/ingestion_date=2026-06-02/earthquakes.json",
+        "network=nat/ingestion_date=2026-06-01",
+        "network=nat/ingestion_date=2026-06-01",
+        "network=nat/ingestion_date=2026-06-02",
     ]
     assert recs[1].record["Dirasakan"] is None
     assert recs[0].ingestion_time == dt.datetime(2026, 6, 1, 23, 30)
@@ -118,8 +118,8 @@ def test_daily_snapshots_write_and_read_back(spark, scratch):
     bronze.write_snapshots(bronze.daily_snapshots(later), root)
     bronze.write_snapshots(bronze.daily_snapshots(later), root)
     counts = {r.snapshot_path: r.record_count for r in bronze.declared_record_count(bronze.read_bronze(spark, root)).collect()}
-    assert counts["network=nat/ingestion_date=2026-06-01/earthquakes.json"] == 2
-    assert counts["network=nat/ingestion_date=2026-06-02/earthquakes.json"] == 0
+    assert counts["network=nat/ingestion_date=2026-06-01"] == 2
+    assert counts["network=nat/ingestion_date=2026-06-02"] == 0
     day_files = glob.glob(os.path.join(root, "network=nat", "ingestion_date=2026-06-02", "part-*"))
     assert len(day_files) == 1
 
@@ -133,7 +133,7 @@ def test_keep_all_snapshots(spark, scratch):
     bronze.write_snapshots(snaps, root, keep_all=True)
     back = bronze.read_bronze(spark, root, keep_all=True)
     assert back.count() == 4
-    assert back.where("snapshot_path like '%poll_id=10/%'").count() == 1
+    assert back.where("snapshot_path like '%/poll_id=10'").count() == 1
 
 
 def test_range_scan_prunes_partitions(spark, scratch):
@@ -157,3 +157,22 @@ def test_inventory_and_replay_plan_orders(spark):
     plan = [(r.load_order, r.snapshot_path) for r in bronze.replay_plan(snaps, "2026-03-02").orderBy("load_order").collect()]
     assert plan == [(1, "b/x"), (2, "a/y")]
     assert bronze.replay_plan(snaps, "2026-04-01").count() == 0
+
+
+@pytest.mark.parametrize("body", ["", "   "])
+def test_blank_success_body_fails(spark, body):
+    with pytest.raises(Exception, match="(?i)malformed"):
+        feed.unwrap_payloads(polls_frame(spark, [(1, "nat", at(1, 1), "u", 200, body)])).collect()
+
+
+def test_late_poll_keeps_the_newer_snapshot(spark, scratch):
+    """A poll of 05:00 that lands after the day's 20:00 poll replaces nothing."""
+    root = f"{scratch}/bronze"
+    evening = polls_frame(spark, [(2, "nat", at(1, 20), "u", 200, payload(SAMPLE_RECORDS))])
+    morning = polls_frame(spark, [(1, "nat", at(1, 5), "u", 200, payload(SAMPLE_RECORDS[:1]))])
+    night = polls_frame(spark, [(3, "nat", at(1, 23), "u", 200, payload([]))])
+    for polls, records in ((evening, 2), (morning, 2), (night, 0)):
+        bronze.write_snapshots(bronze.daily_snapshots(polls), root)
+        [stored] = bronze.declared_record_count(bronze.read_bronze(spark, root)).collect()
+        assert stored.record_count == records
+        assert os.path.isdir(os.path.join(root, stored.snapshot_path))
