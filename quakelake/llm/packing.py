@@ -40,11 +40,13 @@ def byte_bpe(path: str) -> tiktoken.Encoding:
     """The encoder for a byte-level BPE vocabulary file of the ``tokenizers``
     library.  It gives the same ids, several times faster."""
     with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
+        vocabulary = json.load(file)
+    model = vocabulary["model"]
     merged = 256 + len(model["merges"])  # ids from here on are special tokens
     letters = _byte_letters()
     ranks = {bytes(letters[c] for c in word): i for word, i in model["vocab"].items() if i < merged}
-    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    special = {token["content"]: token["id"] for token in vocabulary.get("added_tokens", [])}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=special)
 
 
 def token_pieces(
@@ -54,9 +56,10 @@ def token_pieces(
     the piece's token ids as little-endian unsigned 32-bit numbers.
 
     Every document ends with ``end_id``; a null text is empty and gives that
-    id alone.  A document longer than ``capacity`` is cut into full pieces
-    behind a first piece that takes the remainder.  ``tokenizer_path`` must be
-    readable on every executor.
+    id alone.  A special token spelled out in a text gets its own id.  A
+    document longer than ``capacity`` is cut into full pieces behind a first
+    piece that takes the remainder.  ``tokenizer_path`` must be readable on
+    every executor.
     """
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -75,7 +78,7 @@ def token_pieces(
                 return pa.record_batch(arrays, names=["doc_id", "piece", "start", "length", "ids"])
 
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                tokens = array("I", bpe.encode_ordinary(text.as_py() or ""))
+                tokens = array("I", bpe.encode(text.as_py() or "", allowed_special="all"))
                 tokens.append(end_id)
                 total = len(tokens)
                 cuts = [0, *range(total % capacity or capacity, total + 1, capacity)]

@@ -68,6 +68,15 @@ def test_packing_is_gapless_and_keeps_every_token(documents, texts, empty):
     assert packing.packed(packing.token_pieces(empty, path)).count() == 0
 
 
+def test_encoder_gives_the_ids_of_the_vocabulary_file():
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    from tokenizers import Tokenizer
+
+    tokenizer, encoder = Tokenizer.from_file(path), packing.byte_bpe(path)
+    for text in ("one <|endoftext|> two", "<|endoftext|>", "it's  IT'S\r\n\t x", "\u0663 \u00e9\u0301 \u200b \u0085", "a\0b"):
+        assert encoder.encode(text, allowed_special="all") == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_packing_plan_is_close_to_the_bound():
     pick = random.Random(5)
     counts = Counter(min(1024, int(pick.lognormvariate(5.5, 1)) + 1) for _ in range(20_000))
