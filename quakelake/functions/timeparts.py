@@ -50,6 +50,11 @@ def local_hour(ts: Column, zone: str = "UTC") -> Column:
     return F.timestamp_micros(micros - seconds * 1_000_000 - F.pmod(micros, F.lit(1_000_000)))
 
 
+def utc_midnight(day: Column) -> Column:
+    """The instant at which a calendar date begins in UTC, whatever the session zone."""
+    return F.timestamp_seconds(F.unix_date(day).cast("bigint") * 86_400)
+
+
 def utc_iso_text(ts: Column) -> Column:
     """ISO-8601 text of an instant in UTC with microseconds and ``+00:00``."""
     wall = F.convert_timezone(F.lit(_session_zone()), F.lit("UTC"), ts)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from quakelake.functions.classify import DEPTH_CATEGORIES, MAGNITUDE_CATEGORIES
 from quakelake.functions.status import PIPELINE_STATUSES
 from quakelake.functions.timeparts import hours_between, instant_literal
+from quakelake.operators.merge import high_water_mark
 
 # National bounding box; the edges are inside.
 LATITUDE_RANGE = (-11.0, 6.0)
@@ -195,6 +197,34 @@ def run_checks(tables: Sequence[TableChecks]) -> DataFrame:
     return out.withColumn("passed", F.col("failures") == F.lit(0))
 
 
+def violating_rows(queries: Mapping[str, DataFrame], column: str = "event_id") -> DataFrame:
+    """``check_name`` and ``column`` of every row that any of the named queries
+    returns.  A query may read any tables; each row it returns is a failure."""
+    found = [rows.select(F.lit(name).alias("check_name"), column) for name, rows in queries.items()]
+    return reduce(DataFrame.unionByName, found)
+
+
+def query_results(names: Sequence[str], violations: DataFrame) -> DataFrame:
+    """``check_name, failures, passed`` for every name, also those without violations."""
+    checks = violations.sparkSession.createDataFrame([(n,) for n in names], "check_name string")
+    counts = violations.groupBy("check_name").agg(F.count(F.lit(1)).alias("failures"))
+    failures = F.coalesce("failures", F.lit(0))
+    return checks.join(counts, "check_name", "left").select("check_name", failures.alias("failures"), (failures == 0).alias("passed"))
+
+
+def lost_or_outdated(raw: DataFrame, facts: DataFrame) -> dict[str, DataFrame]:
+    """Queries for quakes that incremental loads lost or left outdated."""
+    newest = high_water_mark(facts, "event_datetime")
+    due = raw.where(F.lit(False) if newest is None else F.col("datetime") <= newest)
+    values = ("magnitude", "depth_km", "wilayah", "dirasakan")
+    now = raw.select("event_id", F.struct(*values).alias("now"))
+    return {
+        "missing_fact": due.join(facts.select("event_id"), "event_id", "left_anti").select("event_id").distinct(),
+        "outdated_fact": facts.join(now, "event_id").where(F.struct(*values) != F.col("now")).select("event_id").distinct(),
+        "orphaned_fact": facts.join(raw.select("event_id"), "event_id", "left_anti").select("event_id").distinct(),
+    }
+
+
 def declared_checks(
     staged: DataFrame,
     facts: DataFrame,

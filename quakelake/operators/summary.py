@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake.functions import status
 from quakelake.functions.classify import HIGH_MAGNITUDE, MAJOR_MAGNITUDE
-from quakelake.functions.timeparts import hours_between, instant_literal
+from quakelake.functions.timeparts import hours_between, instant_literal, local_date, utc_midnight
 from quakelake.schemas import SUMMARY_COLUMNS
 
 
@@ -113,6 +113,33 @@ def quality_summary(
     ).select(*SUMMARY_COLUMNS)
 
 
+def quality_history(facts: DataFrame) -> DataFrame:
+    """The health summary as a run at the end of each UTC day would have given
+    it, from the first to the last day of ingestion.  Facts are reduced to one
+    row per day first; only these are added up."""
+    daily = facts.where("ingestion_time is not null").groupBy(local_date(F.col("ingestion_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("total_records"), severity_measures()[1], *invalid_measures()[:2],
+        F.max("event_datetime").alias("newest"),
+    )
+    span = daily.agg(F.min("day").alias("a"), F.max("day").alias("b")).where("a is not null")
+    days = span.select(F.explode(F.sequence("a", "b")).alias("day"))
+    so_far = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    counts = ("total_records", "major_earthquake_count", "invalid_magnitude_count", "invalid_depth_count")
+    run_time = utc_midnight(F.date_add("day", 1))
+    summed = days.join(daily, "day", "left").select(
+        run_time.alias("run_time"),
+        *[F.sum(c).over(so_far).alias(c) for c in counts],
+        F.round(hours_between(run_time, F.max("newest").over(so_far)), 2).alias("freshness_lag_hours"),
+    )
+    return summed.select(
+        "*",
+        status.freshness_status().alias("freshness_status"),
+        status.anomaly_status().alias("anomaly_status"),
+        status.quality_status().alias("quality_status"),
+        status.pipeline_status().alias("pipeline_status"),
+    )
+
+
 def status_report(summary: DataFrame) -> DataFrame:
     """The operator's status line taken from a summary row."""
     return summary.select(

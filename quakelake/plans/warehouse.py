@@ -86,6 +86,17 @@ FACT_TABLE = TableSpec("fact_earthquake", key="event_id", partition_column="even
 SUMMARY_TABLE = TableSpec("earthquake_quality_summary", columns=tuple(SUMMARY_COLUMNS))
 CHECK_RESULTS_TABLE = TableSpec("check_results", columns=("table_name", "check_name", "failures", "passed"))
 
+HISTORY_TABLE = TableSpec(
+    "quality_history",
+    key="run_time",
+    partition_column="_run_month",
+    partition_of=lambda: event_month(F.col("run_time")),
+)
+CATALOGUE_TABLE = TableSpec("quake_catalogue")
+VERSIONS_TABLE = TableSpec("quake_versions")
+VIOLATIONS_TABLE = TableSpec("check_violations", columns=("check_name", "event_id"))
+QUERY_RESULTS_TABLE = TableSpec("query_check_results", columns=("check_name", "failures", "passed"))
+
 
 def same_columns(a: T.StructType, b: T.StructType) -> bool:
     """Same column names and types, in any order."""
@@ -150,13 +161,16 @@ class Warehouse:
         With ``spread`` the rows are first range-partitioned on (partition,
         key): each task then holds a few adjacent dates, so a full rewrite
         produces few files and a hot date is split over several tasks
-        instead of landing in one.  Merges publish an already small scratch
-        copy and skip that shuffle.
+        instead of landing in one.  Merges publish a scratch copy that is
+        only rebalanced by partition, so the number of files follows the
+        volume and not the number of tasks.
         """
         writer_df = df
         if spec.partition_column is not None and spread:
             order = [spec.partition_column] + ([spec.key] if spec.key else [])
             writer_df = df.repartitionByRange(*order)
+        elif spec.partition_column is not None:
+            writer_df = df.hint("rebalance", F.col(spec.partition_column))
         if path == self.path(spec):
             self.refresh(spec)
         writer = writer_df.write.mode("overwrite").option(

@@ -63,22 +63,15 @@ def declared_record_count(snapshots: DataFrame) -> DataFrame:
 
 
 def parse_envelopes(snapshots: DataFrame) -> DataFrame:
-    """``snapshot_path, ingestion_date, envelope`` with the envelope parsed
-    into its four fields."""
+    """One row per snapshot with its envelope parsed: ``snapshot_path,
+    ingestion_date, ingestion_time`` (an instant), ``source_url, record_count``
+    (as declared) and ``records``."""
     parsed = F.from_json("content", schemas.ENVELOPE, {"mode": "FAILFAST"})
-    return snapshots.select(
+    env = snapshots.select(
         "snapshot_path",
         "ingestion_date",
         fail_when_null(parsed, "snapshot is not a JSON envelope", F.col("snapshot_path")).alias("envelope"),
     )
-
-
-def snapshot_records(snapshots: DataFrame) -> DataFrame:
-    """One row per element of each envelope's ``records``: ``snapshot_path,
-    ingestion_date, pos, ingestion_time, record``.  ``ingestion_time`` is the
-    envelope's text read as an instant; a record repeated in one envelope
-    gives two rows and an envelope without records gives none."""
-    env = parse_envelopes(snapshots)
     ingestion_time = fail_when_null(
         instant_or_null("envelope.ingestion_time"),
         "unreadable envelope ingestion_time",
@@ -87,11 +80,34 @@ def snapshot_records(snapshots: DataFrame) -> DataFrame:
     return env.select(
         "snapshot_path",
         "ingestion_date",
-        F.posexplode(F.coalesce(F.col("envelope.records"), F.array().cast(schemas.RECORDS))).alias("pos", "record"),
         ingestion_time.alias("ingestion_time"),
+        "envelope.source_url",
+        "envelope.record_count",
+        F.coalesce(F.col("envelope.records"), F.array().cast(schemas.RECORDS)).alias("records"),
+    )
+
+
+def snapshot_records(snapshots: DataFrame) -> DataFrame:
+    """One row per element of each envelope's ``records``: ``snapshot_path,
+    ingestion_date, pos, ingestion_time, record``.  ``snapshots`` holds envelope
+    texts or is a copy made by ``compact_snapshots``; a record repeated in one
+    envelope gives two rows and an envelope without records gives none."""
+    parsed = parse_envelopes(snapshots) if "content" in snapshots.columns else snapshots
+    return parsed.select(
+        "snapshot_path", "ingestion_date", F.posexplode("records").alias("pos", "record"), "ingestion_time"
     ).select("snapshot_path", "ingestion_date", "pos", "ingestion_time", "record")
 
 
+def compact_snapshots(snapshots: DataFrame, path: str) -> DataFrame:
+    """Writes parsed snapshots as Parquet by date and returns the copy, which
+    replays like the snapshots themselves.  The rows of a date share few files
+    of even size; writing a date again replaces it."""
+    parsed = parse_envelopes(snapshots)
+    writer = parsed.hint("rebalance", F.col("ingestion_date")).write.mode("overwrite")
+    writer.option("partitionOverwriteMode", "dynamic").partitionBy("ingestion_date").parquet(path)
+    return snapshots.sparkSession.read.schema(parsed.schema).parquet(path).select(*parsed.columns)
+
+
 def snapshot_inventory(snapshots: DataFrame) -> DataFrame:
     """Every snapshot with its declared record count and ``path_rank``, its
     1-based rank in ascending binary order of ``snapshot_path``."""
