@@ -9,11 +9,11 @@ import os
 
 import pytest
 
-from quakelake.jobs import bronze_jobs, feed_jobs, health_jobs, layer_jobs
+from quakelake.jobs import bronze_jobs, feed_jobs, health_jobs, layer_jobs, quake_jobs
 
 import oracle
 
-MODULES = [bronze_jobs, layer_jobs, health_jobs, feed_jobs]
+MODULES = [bronze_jobs, layer_jobs, health_jobs, feed_jobs, quake_jobs]
 # Replays one load per day; its equality with the one-shot replay is
 # tested in test_pipeline.
 LONG_LOOPS = {"day_by_day_replay"}
