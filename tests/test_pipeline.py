@@ -6,10 +6,12 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from quakelake.operators.checks import GateFailed
 from quakelake.plans import pipeline
-from quakelake.plans.warehouse import FACT_TABLE, RAW_TABLE, STAGING_TABLE, TableSpec, Warehouse
+from quakelake.plans.warehouse import CHECK_RESULTS_TABLE, FACT_TABLE, RAW_TABLE, STAGING_TABLE, SUMMARY_TABLE, TableSpec, Warehouse
 from quakelake.schemas import RAW
 from quakelake.sources import bronze
 
@@ -177,3 +179,26 @@ def test_merge_leaves_no_scratch_copy(spark, scratch):
     left = os.path.join(scratch, "wh", "_scratch", "t")
     assert not os.path.isdir(left) or os.listdir(left) == []
     assert [tuple(r) for r in wh.read(spec).collect()] == [("a", 2, dt.date(2026, 1, 1))]
+
+
+def test_full_run_stops_at_the_gate_after_writing(spark, scratch):
+    warehouse = Warehouse(spark, f"{scratch}/warehouse")
+    polls = poll(spark, 1, 1, [quake(E1, "5.0")])
+    # Ten hours after the only quake: late, but not failed.
+    passed = pipeline.hourly_run(polls, warehouse, f"{scratch}/bronze", "2026-06-01T20:00:00Z")
+    assert passed.summary.first().pipeline_status == "WARNING"
+    with pytest.raises(GateFailed):
+        pipeline.hourly_run(polls, warehouse, f"{scratch}/bronze", "2026-06-02T20:00:00Z")
+    assert warehouse.read(SUMMARY_TABLE).first().pipeline_status == "FAILED"
+    assert warehouse.read(CHECK_RESULTS_TABLE).count() == 15
+    assert warehouse.read(FACT_TABLE).count() == 1
+
+
+def test_merge_publishes_few_files(spark, scratch):
+    warehouse = Warehouse(spark, scratch)
+    spec = TableSpec("counts", key="k", partition_column="part")
+    rows = spark.range(4000).select(F.col("id").alias("k"), (F.col("id") % 5).cast("int").alias("part"), F.lit(0).alias("v"))
+    warehouse.merge(spec, rows)
+    table = warehouse.merge(spec, rows.withColumn("v", F.lit(1)).repartition(8))
+    assert table.count() == 4000 and table.where("v = 1").count() == 4000
+    assert len(table.inputFiles()) <= 10
