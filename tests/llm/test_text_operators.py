@@ -119,6 +119,23 @@ def test_near_duplicates(documents, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_versions_joined_only_by_texts_between_them_are_one_class(spark):
+    # A made-up page: each copy has one changed word of its own, and the second version differs from the first
+    # in 16 places.  The last two texts stand between the versions: similar to one of them and to each other.
+    page = prose(41, 400).split()
+
+    def version(edits: int, own: int | None = None) -> str:
+        words = [f"new{i}" if i % 24 == 5 and i // 24 < edits else w for i, w in enumerate(page)]
+        if own is not None:
+            words[15 + 24 * (own % 16)] = f"own{own}"
+        return " ".join(words)
+
+    pages = [version(edits, own) for edits in (0, 16) for own in range(150)] + [version(4), version(12)]
+    documents = spark.createDataFrame([(i, text, "en", "a", "x") for i, text in enumerate(pages)], DDL)
+    classes = near_duplicates.near_duplicate_classes(documents).collect()
+    assert len(classes) == 302 and {r.class_id for r in classes} == {0}
+
+
 def test_aligned_similarity_needs_the_same_order():
     words = np.arange(200, dtype=np.uint32)
     a, b = near_duplicates.shingles(words), near_duplicates.shingles(np.roll(words, 100))
