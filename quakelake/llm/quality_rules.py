@@ -2,8 +2,9 @@
 
 Every document is measured, the measures of each (language, source) group are
 summed up in mergeable quantile sketches, and a document fails where it stands
-far outside the spread of its own group.  Groups too small to judge by are
-merged into their language.  Everything is built-in DataFrame functions.
+far outside the spread of its own group, of its language or of all documents, so
+that a source full of junk can't set its own standard.  Groups too small to judge
+by are merged into their language.  Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from quakelake.llm.staging import staged
 
 WINDOW_WORDS = 5
 
-#: How many spreads (median to 84th percentile) a document may stand off its group's median.
+#: How many spreads a document may stand off its group's median.  A spread reaches from the
+#: median to the 16th or the 84th percentile, whichever is nearer: junk widens one side only.
 SPREADS = 6.0
 
 #: Deviations up to this much never count: symbols per word, share of repeated lines, word length.
@@ -100,17 +102,19 @@ def measured(documents: DataFrame) -> DataFrame:
 
 
 def _rates() -> dict[str, Column]:
+    """The rates by name; null for a text without words."""
     return {
-        "symbol_rate": F.col("n_symbols") / F.col("n_words"),
-        "dup_line_rate": F.col("n_dup_lines") / F.col("n_lines"),
-        "word_length": F.col("word_chars") / F.col("n_words"),
+        "symbol_rate": F.try_divide("n_symbols", "n_words"),
+        "dup_line_rate": F.try_divide("n_dup_lines", "n_lines"),
+        "word_length": F.try_divide("word_chars", "n_words"),
     }
 
 
 def thresholds(measures: DataFrame) -> DataFrame:
-    """Median and spread of each rate for every (lang, source): ``n``, and
-    <rate>_mid and <rate>_spread, from sketches merged over the language where
-    the group is small."""
+    """Median and spread of each rate for every (lang, source): <rate>_mid and
+    <rate>_spread, from sketches merged over the language where the group is
+    small, and the same of the language (lang_<rate>_...) and of all documents
+    (all_<rate>_...)."""
     rates = {**_rates(), "size": F.sqrt(F.col("n_words").cast("double"))}
     sketches = (
         measures.where("n_words > 0")
@@ -121,26 +125,31 @@ def thresholds(measures: DataFrame) -> DataFrame:
     whole = sketches.groupBy(F.col("lang").alias("whole_lang")).agg(
         *[F.kll_merge_agg_double(name).alias(f"whole_{name}") for name in rates]
     )
-    both = sketches.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang")))
+    total = whole.agg(*[F.kll_merge_agg_double(f"whole_{name}").alias(f"total_{name}") for name in rates])
+    both = sketches.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang"))).crossJoin(total)
     cuts = []
     for name in rates:
-        sketch = F.when(F.col("n") < LEAST_GROUP, F.col(f"whole_{name}")).otherwise(F.col(name))
-        middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.5, 0.84))
-        cuts += [middle.alias(f"{name}_mid"), (upper - middle).alias(f"{name}_spread")]
+        own = F.when(F.col("n") < LEAST_GROUP, F.col(f"whole_{name}")).otherwise(F.col(name))
+        for level, sketch in (("", own), ("lang_", F.col(f"whole_{name}")), ("all_", F.col(f"total_{name}"))):
+            lower, middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.16, 0.5, 0.84))
+            spread = F.least(middle - lower, upper - middle)
+            cuts += [middle.alias(f"{level}{name}_mid"), spread.alias(f"{level}{name}_spread")]
     return both.select("lang", "source", *cuts)
 
 
 def judged(measures: DataFrame, passed: Column) -> DataFrame:
     """Adds ``kept`` to ``measures``: ``passed``, and no rate far outside the
-    document's group.  Too many symbols or repeated lines fail, and too long or
+    document's group, language or all documents.  Too many symbols or repeated lines fail, and too long or
     too short words; short texts, whose averages vary more, get more room."""
     cuts = thresholds(measures).withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
     same = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
-    room = F.greatest(F.lit(1.0), F.col("size_mid") / F.sqrt(F.col("n_words").cast("double")))
+    room = F.greatest(F.lit(1.0), F.try_divide(F.col("size_mid"), F.sqrt(F.col("n_words").cast("double"))))
     fails = F.lit(False)
     for name, rate in _rates().items():
-        off = rate - F.col(f"{name}_mid")
-        off = F.abs(off) if name == "word_length" else off
-        fails = fails | (off > F.greatest(F.lit(ALLOWED[name]), SPREADS * F.col(f"{name}_spread")) * room)
+        # Usual word lengths differ between languages.
+        for level in ("", "lang_") if name == "word_length" else ("", "lang_", "all_"):
+            off = rate - F.col(f"{level}{name}_mid")
+            off = F.abs(off) if name == "word_length" else off
+            fails = fails | (off > F.greatest(F.lit(ALLOWED[name]), SPREADS * F.col(f"{level}{name}_spread")) * room)
     kept = F.coalesce(passed & ~fails, F.lit(False))
     return measures.join(cuts, same, "left").select(*measures.columns, kept.alias("kept"))

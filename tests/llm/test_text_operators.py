@@ -177,6 +177,15 @@ def test_quality_rules_keep_the_usual_and_drop_the_odd(spark):
     assert all(kept[i] for i in range(120)) and not kept[500] and not kept[501]
 
 
+def test_a_source_full_of_junk_does_not_set_its_own_standard(spark):
+    # Made-up texts: source b is a third junk, source c nothing else.
+    clean = [(i, prose(i, 100), "en", "a" if i < 160 else "b", "x") for i in range(240)]
+    junk = [(500 + i, " ".join(w + "###" for w in prose(i, 100).split()), "en", "b" if i < 40 else "c", "x") for i in range(140)]
+    measures = quality_rules.measured(spark.createDataFrame(clean + junk, DDL))
+    kept = {r.doc_id for r in quality_rules.judged(measures, F.col("n_words") > 0).where("kept").collect()}
+    assert kept == set(range(240))
+
+
 def test_mix_reaches_its_targets(spark, empty):
     pick = random.Random(1)
     rows = [(i, prose(i, pick.randint(1, 60)), None, pick.choice(["a", "a", "a", "b", "c", None]), "x") for i in range(3000)]
