@@ -119,6 +119,11 @@ def test_near_duplicates(documents, empty):
     assert near_duplicates.near_duplicate_classes(empty).count() == 0
 
 
+def test_rows_landed_twice_are_kept_once(documents):
+    kept = near_duplicates.without_near_duplicates(documents.unionByName(documents))
+    assert sorted(r.doc_id for r in kept.collect()) == [0, 3, 6, 7, 8, 9]
+
+
 def test_versions_joined_only_by_texts_between_them_are_one_class(spark):
     # A made-up page: each copy has one changed word of its own, and the second version differs from the first
     # in 16 places.  The last two texts stand between the versions: similar to one of them and to each other.
