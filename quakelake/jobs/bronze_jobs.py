@@ -335,6 +335,29 @@ def backfill_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return pipeline.backfill_replay(_snapshots(spark, data_dir), warehouse).table
 
 
+def replay_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What replaying every snapshot would add to the raw table, change in it or set
+    back to an older version; writes nothing."""
+    return pipeline.replay_impact(_snapshots(spark, data_dir), load(spark, data_dir, "raw_quakes"))
+
+
+REPLAY_IMPACT_SQL = (
+    REPLAY_ALL_SQL.format(date_from="DATE '0001-01-01'")
+    + """, compared AS (
+  SELECT b.event_id, t.event_id IS NULL AS added,
+         list_filter([CASE WHEN t.magnitude IS DISTINCT FROM b.magnitude THEN 'magnitude' END,
+                      CASE WHEN t.depth_km IS DISTINCT FROM b.depth_km THEN 'depth_km' END,
+                      CASE WHEN t.wilayah IS DISTINCT FROM b.wilayah THEN 'wilayah' END,
+                      CASE WHEN t.dirasakan IS DISTINCT FROM b.dirasakan THEN 'dirasakan' END], lambda x: x IS NOT NULL) AS differing,
+         t.ingestion_time AS old_ingestion_time, b.ingestion_time AS new_ingestion_time
+  FROM batch b LEFT JOIN target t USING (event_id)
+)
+SELECT event_id, CASE WHEN added THEN 'added' WHEN old_ingestion_time > new_ingestion_time THEN 'reverted' ELSE 'updated' END AS change,
+       CASE WHEN added THEN [] ELSE differing END AS changed_columns, old_ingestion_time, new_ingestion_time
+FROM compared WHERE added OR len(differing) > 0"""
+)
+
+
 def day_by_day_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Replays bronze one ingestion date at a time into the raw table."""
     warehouse, _ = workspace(spark, "day_by_day_replay")

@@ -17,6 +17,7 @@ from quakelake.operators.sketches import distinct_per_group
 from quakelake.plans import pipeline
 from quakelake.sources import bronze
 from quakelake.sources.feed import unwrap_payloads
+from quakelake.streaming.alerts import alert_stream
 from quakelake.streaming.ingest import ingest_stream, seed_stream_table
 from quakelake.jobs.inputs import load, workspace
 from quakelake.jobs.layer_jobs import FACTS_FROM_STG_SQL, FACTS_UTC_SQL, STAGED_UTC_SQL
@@ -153,6 +154,22 @@ def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 STREAM_INGEST_SQL = LIVE_INGEST_SQL
 
 
+def strong_quake_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Watches the landed polls as a stream and returns one alert per quake of
+    magnitude 6 or more, from the first poll that listed it as strong."""
+    warehouse, _ = workspace(spark, "strong_quake_alerts")
+    return alert_stream(spark, f"{data_dir.rstrip('/')}/feed_polls*.parquet", warehouse, f"{warehouse.root}/_checkpoints/alerts")
+
+
+STRONG_QUAKE_ALERTS_SQL = (
+    POLLED_RAW_SQL
+    + """SELECT network, datetime AS event_datetime, event_id, magnitude, wilayah, ingestion_time AS alerted_at
+FROM (SELECT p.*, o.network, row_number() OVER (PARTITION BY o.network, datetime ORDER BY ingestion_time, p.poll_id, pos) AS rn
+      FROM polled p JOIN (SELECT DISTINCT poll_id, network FROM feed_polls) o USING (poll_id) WHERE magnitude >= 6)
+WHERE rn = 1"""
+)
+
+
 def hourly_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """One full run over the landed polls and tables at 1 July 2026 01:00
     UTC: ingest, advance staging and facts, summary, checks and gate.

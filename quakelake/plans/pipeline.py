@@ -18,7 +18,6 @@ from pyspark.sql import functions as F
 
 from quakelake.functions.timeparts import local_date
 from quakelake.operators.checks import GateFailed, check_suite, enforce_gate, sla_verdict
-from quakelake.operators.merge import after_high_water
 from quakelake.operators.ranking import latest_per_key
 from quakelake.operators.summary import quality_summary
 from quakelake.plans.layers import (
@@ -30,9 +29,11 @@ from quakelake.plans.layers import (
 from quakelake.plans.warehouse import (
     CHECK_RESULTS_TABLE,
     FACT_TABLE,
+    QUARANTINE_TABLE,
     RAW_TABLE,
     STAGING_TABLE,
     SUMMARY_TABLE,
+    TableSpec,
     Warehouse,
 )
 from quakelake.schemas import RAW_COLUMNS
@@ -43,7 +44,7 @@ from quakelake.sources.bronze import (
     snapshots_of,
     write_snapshots,
 )
-from quakelake.sources.feed import poll_records, successful_polls, with_records
+from quakelake.sources.feed import poll_records, successful_polls, with_records, with_sound_records
 
 # Order in which replayed snapshot records are applied: oldest partition
 # first, then path, then position in the envelope.
@@ -64,12 +65,13 @@ def seed(
             warehouse.replace(spec, df)
 
 
-def parsed_polls(polls: DataFrame) -> DataFrame:
-    """Successful polls with their record arrays parsed and their UTC day."""
+def parsed_polls(polls: DataFrame, quarantine: bool = False) -> DataFrame:
+    """Successful polls with their record arrays parsed and their UTC day.  With
+    ``quarantine`` unreadable records are kept apart instead of failing the job."""
     ok = successful_polls(
         polls.select("poll_id", "network", "polled_at", "source_url", "http_status", "body"), dedupe=False
     )
-    return with_records(ok.drop("http_status"))
+    return (with_sound_records if quarantine else with_records)(ok.drop("http_status"))
 
 
 def raw_rows_of(parsed: DataFrame) -> DataFrame:
@@ -84,18 +86,26 @@ def polled_raw_rows(polls: DataFrame) -> DataFrame:
     return raw_rows_of(parsed_polls(polls))
 
 
-def ingest_polls(polls: DataFrame, warehouse: Warehouse, bronze_root: str) -> DataFrame:
+def ingest_polls(polls: DataFrame, warehouse: Warehouse, bronze_root: str, quarantine: bool = False) -> DataFrame:
     """Live ingest of landed polls: writes each feed's daily snapshot from its
     last successful poll of the day, then upserts every polled record into
     the raw table by quake identity.  Records apply in order of
     ``polled_at``, ``poll_id`` and position; the last one per key wins
     whatever the age of the row it replaces.  Failed polls change nothing.
 
+    A body or record that can't be read fails the job before anything is
+    written.  With ``quarantine`` it is set aside in the quarantine table instead,
+    with its text and what is wrong, and everything else loads; snapshots then hold
+    the sound records only, so they replay.
+
     Bodies are parsed once: the parsed batch is kept on the executors for
     both the snapshot write and the upsert (a lost block is re-parsed from
     the landed polls).  Returns the stored raw table."""
-    parsed = parsed_polls(polls).persist(StorageLevel.MEMORY_AND_DISK)
+    parsed = parsed_polls(polls, quarantine).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        if quarantine:
+            set_aside(parsed, warehouse)
+            parsed = parsed.drop("rejects")
         write_snapshots(snapshots_of(parsed), bronze_root)
         batch = latest_per_key(raw_rows_of(parsed), "event_id", list(POLL_ORDER)).select(*RAW_COLUMNS)
         return warehouse.merge(RAW_TABLE, batch)
@@ -103,6 +113,16 @@ def ingest_polls(polls: DataFrame, warehouse: Warehouse, bronze_root: str) -> Da
         parsed.unpersist()
 
 
+def set_aside(parsed: DataFrame, warehouse: Warehouse) -> DataFrame:
+    """Merges the rejects of inspected polls into the quarantine table, each poll
+    once, and returns the table.  A rerun adds nothing twice."""
+    rejects = parsed.select("poll_id", "network", "polled_at", F.explode("rejects").alias("reject")).select(
+        "poll_id", "network", "polled_at", "reject.*"
+    )
+    place = F.concat_ws("/", F.col("poll_id").cast("string"), F.col("pos").cast("string"))
+    return warehouse.merge(QUARANTINE_TABLE, rejects.withColumn("_reject", place).dropDuplicates(["_reject"]))
+
+
 @dataclass
 class ReplayResult:
     table: DataFrame
@@ -139,6 +159,31 @@ def backfill_replay(
     return ReplayResult(table, int(processed))
 
 
+#: What a replay changes about a quake, apart from when and where it was ingested.
+COMPARED = ("magnitude", "depth_km", "wilayah", "dirasakan")
+
+
+def replay_impact(
+    snapshots: DataFrame, raw: DataFrame, date_from: date | str | None = None, date_to: date | str | None = None
+) -> DataFrame:
+    """What ``backfill_replay`` over the same range would do to ``raw``, writing
+    nothing: a row for each quake that it adds or whose values it changes.  A quake is
+    ``reverted`` where the row in ``raw`` was ingested later than the record that
+    would replace it."""
+    new = replay_batch(snapshots, date_from, date_to).select(
+        "event_id", F.struct(*COMPARED).alias("new"), F.col("ingestion_time").alias("new_ingestion_time")
+    )
+    old = raw.select("event_id", F.struct(*COMPARED).alias("old"), F.col("ingestion_time").alias("old_ingestion_time"))
+    differs = [F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), F.lit(c)) for c in COMPARED]
+    added = F.col("old").isNull()
+    columns = F.when(added, F.array().cast("array<string>")).otherwise(F.array_compact(F.array(*differs)))
+    change = F.when(added, "added").when(F.col("old_ingestion_time") > F.col("new_ingestion_time"), "reverted").otherwise("updated")
+    compared = new.join(old, "event_id", "left").select(
+        "event_id", change.alias("change"), columns.alias("changed_columns"), "old_ingestion_time", "new_ingestion_time"
+    )
+    return compared.where((F.col("change") == "added") | (F.size("changed_columns") > 0))
+
+
 def day_by_day_replay(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Replays bronze one ingestion date at a time, oldest first, each day a
     separate load that is written before the next starts (a failed day
@@ -150,25 +195,32 @@ def day_by_day_replay(snapshots: DataFrame, warehouse: Warehouse) -> DataFrame:
     return table
 
 
-def advance_staging(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
+def advance_staging(warehouse: Warehouse, raw: DataFrame | None = None) -> DataFrame:
     """Incremental staging: raw rows ingested strictly after the newest
     staged row replace staging rows by key.  An empty or missing staging
-    table is a first run."""
-    delta = after_high_water(raw, warehouse.read(STAGING_TABLE), "ingestion_time")
-    return warehouse.merge(STAGING_TABLE, staged_events(delta))
+    table is a first run.  Without ``raw`` the stored raw table is used, and
+    only its months with newer rows are read."""
+    return warehouse.merge(STAGING_TABLE, staged_events(_newer(warehouse, raw, RAW_TABLE, STAGING_TABLE, "ingestion_time")))
 
 
 def advance_facts(
-    warehouse: Warehouse, staged: DataFrame, high_water: str = "event_datetime", zone: str = "UTC"
+    warehouse: Warehouse, staged: DataFrame | None = None, high_water: str = "event_datetime", zone: str = "UTC"
 ) -> DataFrame:
     """Incremental facts: staged rows strictly after the fact table's newest
     ``high_water`` value (event time by default, so late events and
     revisions are left out; ``ingestion_time`` admits them) replace fact rows
     by key.  Only the touched ``event_date`` partitions are rewritten.
     ``zone`` sets the calendar of ``event_date`` and ``event_hour``; keep it
-    the same for the life of a table."""
-    delta = after_high_water(staged, warehouse.read(FACT_TABLE), high_water)
-    return warehouse.merge(FACT_TABLE, event_facts(delta, zone))
+    the same for the life of a table.  Without ``staged`` the stored staging
+    table is used, and only its months with newer rows are read."""
+    return warehouse.merge(FACT_TABLE, event_facts(_newer(warehouse, staged, STAGING_TABLE, FACT_TABLE, high_water), zone))
+
+
+def _newer(warehouse: Warehouse, rows: DataFrame | None, source: TableSpec, target: TableSpec, column: str) -> DataFrame:
+    if rows is None:
+        return warehouse.newer_rows(source, target, column)
+    mark = warehouse.newest(target, column)
+    return rows if mark is None else rows.where(F.col(column) > mark)
 
 
 def rebuild_layers(warehouse: Warehouse, raw: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -198,6 +250,15 @@ def full_rebuild(snapshots: DataFrame, warehouse: Warehouse, as_of: datetime | s
     return facts
 
 
+def load_polls(polls: DataFrame, warehouse: Warehouse, bronze_root: str) -> DataFrame:
+    """The loads of one run: ingest, advance staging, advance facts; returns the
+    facts.  Where a run breaks off, running it again ends with the tables that an
+    undisturbed run would have left."""
+    ingest_polls(polls, warehouse, bronze_root)
+    advance_staging(warehouse)
+    return advance_facts(warehouse)
+
+
 @dataclass
 class RunResult:
     summary: DataFrame
@@ -215,9 +276,8 @@ def hourly_run(
     run every check, then apply the gate.  Checks run after the tables are
     written and undo nothing; a FAILED status raises ``GateFailed``, whose
     ``result`` holds the written summary and check results."""
-    raw = ingest_polls(polls, warehouse, bronze_root)
-    staged = advance_staging(warehouse, raw)
-    facts = advance_facts(warehouse, staged)
+    facts = load_polls(polls, warehouse, bronze_root)
+    staged = warehouse.read(STAGING_TABLE)
     summary = warehouse.replace(SUMMARY_TABLE, quality_summary(facts, as_of))
     checks = warehouse.replace(CHECK_RESULTS_TABLE, check_suite(staged, facts, summary, as_of, extra_checks))
     result = RunResult(summary, checks)
@@ -248,7 +308,5 @@ def incremental_catchup(polls: DataFrame, warehouse: Warehouse, bronze_root: str
     days = sorted(r[0] for r in polls.select(local_date(F.col("polled_at"))).distinct().collect())
     facts = warehouse.read(FACT_TABLE)
     for day in days:
-        raw = ingest_polls(polls_of_day(polls, day), warehouse, bronze_root)
-        staged = advance_staging(warehouse, raw)
-        facts = advance_facts(warehouse, staged)
+        facts = load_polls(polls_of_day(polls, day), warehouse, bronze_root)
     return facts

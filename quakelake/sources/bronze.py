@@ -10,9 +10,9 @@ that is not JSON fails the job.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -186,20 +186,17 @@ def snapshots_of(parsed: DataFrame, keep_all: bool = False) -> DataFrame:
 
 
 def _newer_than_stored(snapshots: DataFrame, root: str) -> DataFrame:
-    """Snapshots whose day has none under ``root`` yet, or only an earlier poll."""
-    try:
-        stored = read_bronze(snapshots.sparkSession, root)
-        if not stored.inputFiles():
-            return snapshots
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err):
-            return snapshots
-        raise
-    polled = instant_or_null(F.get_json_object("content", "$.ingestion_time"))
-    stored = stored.select(F.col("snapshot_path").alias("stored_path"), polled.alias("stored_time"))
-    kept = snapshots.join(stored, F.col("snapshot_path") == F.col("stored_path"), "left")
-    later = F.col("stored_time").isNull() | (F.col("ingestion_time") > F.col("stored_time"))
-    return kept.where(later).select(*snapshots.columns)
+    """Snapshots whose feed and day have none under ``root`` yet, or only an
+    earlier poll.  Of the stored ones only those of the same feeds and days are read."""
+    spark, parts = snapshots.sparkSession, ["network", "ingestion_date"]
+    if partition_names(spark, root) != parts:
+        return snapshots
+    [written] = snapshots.agg(*[F.collect_set(c).alias(c) for c in parts]).collect()
+    same = [F.col(c).isin(written[c]) for c in parts]
+    polled = instant_or_null(F.get_json_object("value", "$.ingestion_time"))
+    stored = _bronze_files(spark, root, parts).where(same[0] & same[1]).select(*parts, polled.alias("_stored_time"))
+    later = F.col("_stored_time").isNull() | (F.col("ingestion_time") > F.col("_stored_time"))
+    return snapshots.join(stored, parts, "left").where(later).select(*snapshots.columns)
 
 
 def write_snapshots(snapshots: DataFrame, root: str, keep_all: bool = False) -> None:
@@ -212,8 +209,6 @@ def write_snapshots(snapshots: DataFrame, root: str, keep_all: bool = False) ->
     in one file; its name follows Spark's writer, and ``read_bronze`` reads
     a partition whatever its file is called.
     """
-    parts = ["network", "ingestion_date"] + (["poll_id"] if keep_all else [])
-    snapshots = snapshots if keep_all else _newer_than_stored(snapshots, root)
     text = F.to_json(
         F.struct(
             utc_iso_text(F.col("ingestion_time")).alias("ingestion_time"),
@@ -223,9 +218,17 @@ def write_snapshots(snapshots: DataFrame, root: str, keep_all: bool = False) ->
         ),
         {"ignoreNullFields": "false"},
     )
+    if keep_all:
+        _write_files(snapshots.select("network", "ingestion_date", "poll_id", text.alias("value")), root)
+    else:
+        _write_files(_newer_than_stored(snapshots, root).select("network", "ingestion_date", text.alias("value")), root)
+
+
+def _write_files(envelopes: DataFrame, root: str) -> None:
+    """Writes each ``value`` as the one file of its partition; the other columns name it."""
+    parts = [c for c in envelopes.columns if c != "value"]
     (
-        snapshots.select(*parts, text.alias("value"))
-        .repartition(*parts)
+        envelopes.repartition(*parts)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*parts)
@@ -233,18 +236,63 @@ def write_snapshots(snapshots: DataFrame, root: str, keep_all: bool = False) ->
     )
 
 
-def read_bronze(spark: SparkSession, root: str, keep_all: bool = False) -> DataFrame:
-    """Reads a bronze folder written by ``write_snapshots`` as a snapshot
-    table.  Each file is one envelope (pretty-printed or on one line);
-    ``snapshot_path`` is the partition's relative snapshot path, the same
-    text the raw table records as ``source_file``."""
-    fields = [
-        T.StructField("value", T.StringType()),
-        T.StructField("network", T.StringType()),
-        T.StructField("ingestion_date", T.DateType()),
-    ]
-    if keep_all:
-        fields.append(T.StructField("poll_id", T.LongType()))
-    df = spark.read.schema(T.StructType(fields)).option("wholetext", True).text(root)
-    path = snapshot_folder(poll="poll_id" if keep_all else None)
-    return df.select(path.alias("snapshot_path"), "ingestion_date", F.col("value").alias("content"))
+_PARTITION_TYPES = {"ingestion_date": T.DateType(), "poll_id": T.LongType()}
+
+
+def partition_names(spark: SparkSession, root: str) -> list[str]:
+    """The columns that the folders below ``root`` are named for, outermost
+    first; none where there is no such folder."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root)
+    files, names = path.getFileSystem(spark._jsc.hadoopConfiguration()), []
+    while files.exists(path):
+        below = [s.getPath() for s in files.listStatus(path) if s.isDirectory()]
+        below = [p for p in below if "=" in p.getName() and not p.getName().startswith((".", "_"))]
+        if not below:
+            break
+        path = below[0]
+        names.append(path.getName().split("=")[0])
+    return names
+
+
+def _bronze_files(spark: SparkSession, root: str, parts: list[str]) -> DataFrame:
+    types = [T.StructField(c, _PARTITION_TYPES.get(c, T.StringType())) for c in parts]
+    schema = T.StructType([T.StructField("value", T.StringType()), *types])
+    return spark.read.schema(schema).text(root, wholetext=True)
+
+
+def read_bronze(spark: SparkSession, root: str) -> DataFrame:
+    """Reads a folder of snapshots as a snapshot table: one written by
+    ``write_snapshots``, or any other whose folders end in a date, such as
+    ``ingestion_date=2026-03-01/earthquakes.json``.  Each file is one envelope
+    (pretty-printed or on one line); ``snapshot_path`` is the relative path of its
+    folder, the same text the raw table records as ``source_file``.  A folder
+    without snapshots, or none at all, gives no rows."""
+    parts = partition_names(spark, root)
+    if "ingestion_date" not in parts:
+        return spark.createDataFrame([], "snapshot_path string, ingestion_date date, content string")
+    named = [F.concat(F.lit(f"{c}="), F.col(c).cast("string")) for c in parts]
+    files = _bronze_files(spark, root, parts)
+    return files.select(F.concat_ws("/", *named).alias("snapshot_path"), "ingestion_date", F.col("value").alias("content"))
+
+
+def import_history(spark: SparkSession, folders: Mapping[str, str], root: str) -> DataFrame:
+    """Adds the snapshots of existing folders to the bronze history under
+    ``root`` and returns the whole history.
+
+    ``folders`` gives each folder the name of the feed it is filed under, as the
+    folders don't say which feed they hold.  Where several feeds have a snapshot of
+    one date, a replay applies them in the order of these names.  The envelopes are
+    copied as they are and the folders stay as they were.  A day that the history
+    has already for that feed is replaced only by a later poll, so importing twice
+    adds nothing twice.
+    """
+    found = None
+    for feed, folder in folders.items():
+        snapshots = read_bronze(spark, folder).select(F.lit(feed).alias("network"), "ingestion_date", "content")
+        found = snapshots if found is None else found.unionByName(snapshots)
+    if found is not None:
+        polled = instant_or_null(F.get_json_object("content", "$.ingestion_time"))
+        timed = found.withColumn("ingestion_time", fail_when_null(polled, "snapshot without a readable ingestion_time"))
+        newer = _newer_than_stored(timed, root)
+        _write_files(newer.select("network", "ingestion_date", F.col("content").alias("value")), root)
+    return read_bronze(spark, root)

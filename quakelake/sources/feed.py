@@ -10,8 +10,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from quakelake import schemas
+from quakelake.functions.parsing import instant_or_null, number_or_null
 from quakelake.functions.timeparts import local_date
 
 SUCCESS_STATUS = 200
@@ -42,6 +44,35 @@ def with_records(polls: DataFrame) -> DataFrame:
     ).drop("body")
 
 
+REQUIRED_KEYS = ("DateTime", "Coordinates", "Magnitude")
+
+
+def with_sound_records(polls: DataFrame) -> DataFrame:
+    """Like ``with_records``, but nothing fails the job: ``records`` holds the
+    records that can be loaded, and ``rejects`` the others with their 0-based
+    position, their text and ``bad_keys``, the required keys that are absent, null
+    or unreadable.  A body that is not JSON is one reject without position or keys."""
+    raw_texts = T.StructType([T.StructField("Infogempa", T.StructType([T.StructField("gempa", T.ArrayType(T.StringType()))]))])
+    texts = F.coalesce(F.from_json("body", raw_texts)["Infogempa"]["gempa"], F.array().cast("array<string>"))
+
+    def judged(text: Column, pos: Column) -> Column:
+        record = F.from_json(text, schemas.RECORD)
+        found = (instant_or_null(record["DateTime"]), record["Coordinates"], number_or_null(record["Magnitude"]))
+        bad = [F.when(value.isNull(), F.lit(key)) for key, value in zip(REQUIRED_KEYS, found, strict=True)]
+        return F.struct(pos.alias("pos"), F.array_compact(F.array(*bad)).alias("bad_keys"), text.alias("text"), record.alias("record"))
+
+    not_json = F.col("body").isNotNull() & F.try_parse_json("body").isNull()
+    no_keys = F.array().cast("array<string>").alias("bad_keys")
+    body = F.struct(F.lit(None).cast("int").alias("pos"), no_keys, F.col("body").alias("text"))
+    rejects = F.transform(F.filter("judged", lambda r: F.size(r["bad_keys"]) > 0), lambda r: r.dropFields("record"))
+    return polls.withColumn("judged", F.transform(texts, judged)).select(
+        *[c for c in polls.columns if c != "body"],
+        local_date(F.col("polled_at")).alias("ingestion_date"),
+        F.transform(F.filter("judged", lambda r: F.size(r["bad_keys"]) == 0), lambda r: r["record"]).alias("records"),
+        F.when(not_json, F.array(body)).otherwise(rejects).alias("rejects"),
+    )
+
+
 def poll_records(polls: DataFrame) -> DataFrame:
     """One row per record of each poll: the poll's columns, ``pos`` (0-based
     position in the array) and ``record``.  Polls without records give no rows."""
