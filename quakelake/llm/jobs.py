@@ -10,7 +10,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quakelake.llm import language_id, line_dedup, mixing, near_duplicates, ngram_model, packing, quality_rules, repeated_passages, vector_search, warc
+from quakelake.llm import (
+    language_id,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    ngram_model,
+    packing,
+    phrases,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    token_alignment,
+    vector_search,
+    warc,
+)
 from quakelake.llm.staging import shuffle_partitions, staged, use_small_batches
 from quakelake.session import run_folder
 
@@ -128,3 +142,37 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def document_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in every language."""
+    found = phrases.frequent_phrases(_table(spark, data_dir, "documents"))
+    return phrases.best_collocations(phrases.collocations(found), 2000)
+
+
+def aligned_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How two vocabularies cut every document, with a checksum of the groups that
+    cover the same bytes, and how common its linked pairs of tokens are."""
+    pieces = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    alignments = token_alignment.aligned(_table(spark, data_dir, "documents"), vocabulary_path(), pieces)
+    groups = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    summed = staged(alignments.withColumn("groups_sha256", groups).drop("groups"), "alignments")
+    return token_alignment.with_link_counts(summed).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
+
+
+def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every document holds secrets, as ``kind:start:end``, with the number of
+    those that their form gives away and a checksum of these."""
+    scanned = secret_scan.scanned(_table(spark, data_dir, "documents"))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number_of(kind: str) -> Column:
+        return F.size(F.filter(by_form, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    by_form = F.filter("secrets", lambda s: s["by_form"])
+    counts = [number_of(kind) for kind in secret_scan.KINDS]
+    return scanned.select("doc_id", *counts, F.sha2(listed(by_form), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
