@@ -264,4 +264,5 @@ def with_link_counts(alignments: DataFrame) -> DataFrame:
 
     spread = runs.repartition(max(1, runs.count()), "run")
     back = spread.mapInArrow(stream_back, "run string, place long, n_best long, count_sum long")
-    return alignments.join(back, ["run", "place"]).drop("run", "place")
+    # As many rows as documents: never small enough to copy to every task.
+    return alignments.join(back.hint("merge"), ["run", "place"]).drop("run", "place")
