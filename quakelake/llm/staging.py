@@ -19,14 +19,14 @@ def use_small_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
 
 
-def staged(df: DataFrame, step: str) -> DataFrame:
+def staged(df: DataFrame, step: str, compression: str = "snappy") -> DataFrame:
     """Writes ``df`` once under the shared folder and returns the table read back.
 
     Later steps read the written files, so a lost executor repeats only its
     own tasks and everything downstream sees the same rows.
     """
     path = run_folder(df.sparkSession, f"llm/{step}")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
