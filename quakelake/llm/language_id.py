@@ -150,7 +150,10 @@ def predicted_language(text: Column, profiles: Profiles) -> Column:
 
 def identified(documents: DataFrame, profiles: Profiles, least_score: float = 0.0) -> DataFrame:
     """The documents whose language is recognised, with ``lang`` set to it.
-    Texts that are null, without letters or below ``least_score`` are left out."""
+    Texts that are null, without letters or below ``least_score`` are left out.
+    Where no profile could be learned, every text with a letter stays, with a null ``lang``."""
+    if not profiles.languages:
+        return documents.where(F.col("text").rlike(r"\p{L}")).withColumn("lang", F.lit(None).cast("string"))
     guess = documents.withColumn("lang", predicted_language(F.col("text"), profiles))
     kept = guess.where((F.col("lang.lang") != UNKNOWN) & (F.col("lang.score") >= least_score))
     return kept.withColumn("lang", F.col("lang.lang"))

@@ -11,15 +11,17 @@ from __future__ import annotations
 
 import json
 from array import array
+from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quakelake.llm.staging import with_position
+from quakelake.llm.staging import staged, with_position
 
 SEQUENCE_TOKENS = 1024
 END_ID = 2
@@ -155,6 +157,12 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     so pass a written table.  No rows give no rows.
     """
     histogram = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
+    queued = with_position(pieces, ["length"], ["doc_id", "piece"], ["doc_id", "piece"], "queue_position")
+    return _placed(queued, histogram, capacity)
+
+
+def _placed(queued: DataFrame, histogram: dict[int, int], capacity: int) -> DataFrame:
+    """Puts every piece where the plan wants the piece of its length and ``queue_position``."""
     plan = packing_plan(histogram, capacity)
     lengths, firsts = plan["length"], plan["first"]
     # One ascending key per entry: entries of a length follow each other by queue position.
@@ -169,9 +177,36 @@ def packed(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
         found = [pa.array(plan["sequence"][at] + turn), pa.array(plan["offset"][at] + within * size)]
         return pa.StructArray.from_arrays(found, ["sequence_id", "offset"])
 
-    queued = with_position(pieces, ["length"], ["doc_id", "piece"], ["doc_id", "piece"], "queue_position")
     placed = queued.withColumn("place", place("length", "queue_position"))
-    return placed.select(*pieces.columns, "place.sequence_id", "place.offset")
+    return placed.select("*", "place.sequence_id", "place.offset").drop("queue_position", "place")
+
+
+def in_turn(pieces: DataFrame) -> DataFrame:
+    """Adds to each piece the task that makes it (``slot``) and how many pieces of
+    its length that task made before (``turn``).  Write the result once before using it."""
+
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        slot, made = TaskContext.get().partitionId(), Counter()
+        for batch in batches:
+            turns = []
+            for length in batch.column("length").to_pylist():
+                turns.append(made[length])
+                made[length] += 1
+            yield batch.append_column("slot", pa.array([slot] * len(turns), pa.int64())).append_column("turn", pa.array(turns, pa.int64()))
+
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in pieces.schema)
+    return pieces.mapInArrow(number, f"{schema}, slot long, turn long")
+
+
+def packed_where_made(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """Like ``packed``, for written ``in_turn`` pieces that carry their token ids.
+    Pieces queue in the order in which tasks made them, so the ids need not move."""
+    sizes = staged(pieces.groupBy("length", "slot").agg(F.count(F.lit(1)).alias("made")), "queue-sizes")
+    histogram = {r["length"]: r["made"] for r in sizes.groupBy("length").agg(F.sum("made").alias("made")).collect()}
+    earlier = Window.partitionBy("length").orderBy("slot").rowsBetween(Window.unboundedPreceding, -1)
+    before = staged(sizes.select("length", "slot", F.coalesce(F.sum("made").over(earlier), F.lit(0)).alias("before")), "queue-offsets")
+    queued = pieces.join(before, ["length", "slot"]).withColumn("queue_position", F.col("before") + F.col("turn"))
+    return _placed(queued.select(*[c for c in pieces.columns if c not in ("slot", "turn")], "queue_position"), histogram, capacity)
 
 
 def sequences(packed_pieces: DataFrame) -> DataFrame:

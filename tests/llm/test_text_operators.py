@@ -269,3 +269,24 @@ def test_digest_of_kept_bytes_is_stable(documents):
         for n in (1, 5)
     )
     assert once == again
+
+
+def test_ordinary_short_lines_are_no_boilerplate(spark):
+    """"And." stands on many sites by chance; "All rights reserved." does not.  A column is
+    named like one the operator adds."""
+    pick = random.Random(8)
+    words = ["and"] * 6 + [f"word{i}" for i in range(60)]
+    rows = []
+    for i in range(400):
+        lines = [" ".join(pick.choices(words, k=12)) for _ in range(4)] + [f"{pick.choice(words).capitalize()}."]
+        rows.append((i, "\n".join([*lines, "All rights reserved."] if i % 3 else lines), "en", f"site{i % 20}", "x"))
+    documents = spark.createDataFrame(rows, DDL).withColumnRenamed("target", "drop_lines")
+    out = {r.doc_id: r for r in line_dedup.without_boilerplate(documents).collect()}
+    kept = {i: [x for x in row[1].split("\n") if i == 1 or x != "All rights reserved."] for i, row in enumerate(rows)}
+    assert {i: r.text.split("\n") for i, r in out.items()} == kept and out[0].drop_lines == "x"
+
+
+def test_texts_stay_where_no_language_is_known(spark):
+    documents = spark.createDataFrame([(0, "some words", None, "s", "x"), (1, "12 !", None, "s", "x"), (2, None, None, "s", "x")], DDL)
+    kept = language_id.identified(documents, language_id.learn_profiles(documents)).collect()
+    assert [(r.doc_id, r.lang) for r in kept] == [(0, None)]
