@@ -38,10 +38,11 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Gives every piece of every document its place in a training sequence."""
+    """Gives every piece of every document its place in a training sequence.  The
+    pieces carry their token ids, so ``packing.sequences`` puts the sequences together."""
     use_small_batches(spark)
-    pieces = packing.token_pieces(docs, vocabulary_path())
-    return packing.packed(staged(pieces.drop("ids"), "pieces"))
+    pieces = packing.in_turn(packing.token_pieces(docs, vocabulary_path()))
+    return packing.packed_where_made(staged(pieces, "pieces", "zstd"))
 
 
 STAGES = [
