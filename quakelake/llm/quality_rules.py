@@ -2,9 +2,10 @@
 
 Every document is measured, the measures of each (language, source) group are
 summed up in mergeable quantile sketches, and a document fails where it stands
-far outside the spread of its own group, of its language or of all documents, so
-that a source full of junk can't set its own standard.  Groups too small to judge
-by are merged into their language.  Everything is built-in DataFrame functions.
+far outside the spread of its own group.  Groups may have habits, such as symbols in
+technical texts, but only within bounds around their language and all documents, so
+that a source full of junk can't set its own standard.  The smaller a group, the more its
+figures lean on its language.  Everything is built-in DataFrame functions.
 """
 
 from __future__ import annotations
@@ -25,8 +26,13 @@ SPREADS = 6.0
 #: Deviations up to this much never count: symbols per word, share of repeated lines, word length.
 ALLOWED = {"symbol_rate": 0.1, "dup_line_rate": 0.4, "word_length": 0.5}
 
-#: A group with fewer documents is judged by its whole language.
-LEAST_GROUP = 100
+#: Habits of a source count up to here: a rate this far above the median of the language, or
+#: of all documents, fails even where its whole source is like that.
+FARTHEST = {"symbol_rate": 0.5, "dup_line_rate": 0.7}
+
+#: A group's figures count as much as its language's once it has this many documents, and
+#: ever more beyond.
+EVEN_GROUP = 100
 
 _WORD = r"[^\x20\x09-\x0D]"
 
@@ -112,8 +118,7 @@ def _rates() -> dict[str, Column]:
 
 def thresholds(measures: DataFrame) -> DataFrame:
     """Median and spread of each rate for every (lang, source): <rate>_mid and
-    <rate>_spread, from sketches merged over the language where the group is
-    small, and the same of the language (lang_<rate>_...) and of all documents
+    <rate>_spread, weighed with those of the language by the group's size, and the same of the language (lang_<rate>_...) and of all documents
     (all_<rate>_...)."""
     rates = {**_rates(), "size": F.sqrt(F.col("n_words").cast("double"))}
     sketches = (
@@ -127,19 +132,21 @@ def thresholds(measures: DataFrame) -> DataFrame:
     )
     total = whole.agg(*[F.kll_merge_agg_double(f"whole_{name}").alias(f"total_{name}") for name in rates])
     both = sketches.join(whole, F.col("lang").eqNullSafe(F.col("whole_lang"))).crossJoin(total)
-    cuts = []
+    cuts, weight = [], F.col("n") / (F.col("n") + EVEN_GROUP)
     for name in rates:
-        own = F.when(F.col("n") < LEAST_GROUP, F.col(f"whole_{name}")).otherwise(F.col(name))
-        for level, sketch in (("", own), ("lang_", F.col(f"whole_{name}")), ("all_", F.col(f"total_{name}"))):
+        found = {}
+        for level, sketch in (("", name), ("lang_", f"whole_{name}"), ("all_", f"total_{name}")):
             lower, middle, upper = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.16, 0.5, 0.84))
-            spread = F.least(middle - lower, upper - middle)
+            found[level] = middle, F.least(middle - lower, upper - middle)
+        found[""] = tuple(weight * own + (1 - weight) * whole for own, whole in zip(found[""], found["lang_"], strict=True))
+        for level, (middle, spread) in found.items():
             cuts += [middle.alias(f"{level}{name}_mid"), spread.alias(f"{level}{name}_spread")]
     return both.select("lang", "source", *cuts)
 
 
 def judged(measures: DataFrame, passed: Column) -> DataFrame:
     """Adds ``kept`` to ``measures``: ``passed``, and no rate far outside the
-    document's group, language or all documents.  Too many symbols or repeated lines fail, and too long or
+    document's group, nor very far outside its language or all documents.  Too many symbols or repeated lines fail, and too long or
     too short words; short texts, whose averages vary more, get more room."""
     cuts = thresholds(measures).withColumnsRenamed({"lang": "group_lang", "source": "group_source"})
     same = F.col("lang").eqNullSafe(F.col("group_lang")) & F.col("source").eqNullSafe(F.col("group_source"))
@@ -150,6 +157,7 @@ def judged(measures: DataFrame, passed: Column) -> DataFrame:
         for level in ("", "lang_") if name == "word_length" else ("", "lang_", "all_"):
             off = rate - F.col(f"{level}{name}_mid")
             off = F.abs(off) if name == "word_length" else off
-            fails = fails | (off > F.greatest(F.lit(ALLOWED[name]), SPREADS * F.col(f"{level}{name}_spread")) * room)
+            usual = F.greatest(F.lit(ALLOWED[name]), SPREADS * F.col(f"{level}{name}_spread"))
+            fails = fails | (off > (F.greatest(F.lit(FARTHEST[name]), usual) if level and name in FARTHEST else usual) * room)
     kept = F.coalesce(passed & ~fails, F.lit(False))
     return measures.join(cuts, same, "left").select(*measures.columns, kept.alias("kept"))

@@ -290,3 +290,21 @@ def test_texts_stay_where_no_language_is_known(spark):
     documents = spark.createDataFrame([(0, "some words", None, "s", "x"), (1, "12 !", None, "s", "x"), (2, None, None, "s", "x")], DDL)
     kept = language_id.identified(documents, language_id.learn_profiles(documents)).collect()
     assert [(r.doc_id, r.lang) for r in kept] == [(0, None)]
+
+
+def test_thresholds_follow_the_habits_of_a_source(spark):
+    """Made-up texts: source b uses symbols and repeats lines, source a does neither."""
+
+    def text(seed: int, symbols: int, repeats: int) -> str:
+        words = prose(seed, 100).split()
+        words[:symbols] = [w + "&" for w in words[:symbols]]
+        lines = [" ".join(words[i : i + 5]) for i in range(0, 100, 5)]
+        return "\n".join(lines + lines[:repeats])
+
+    plain = [(i, text(i, 0, 0), "en", "a", "x") for i in range(700)]
+    rich = [(1000 + i, text(i, 12 + i % 12, 9 + i % 6), "en", "b", "x") for i in range(300)]
+    odd = [(2000, text(5, 20, 0), "en", "a", "x"), (2001, text(5, 20, 9), "en", "b", "x"), (2002, text(5, 95, 9), "en", "b", "x")]
+    measures = quality_rules.measured(spark.createDataFrame(plain + rich + odd, DDL))
+    kept = {r.doc_id: r.kept for r in quality_rules.judged(measures, F.col("n_words") > 0).collect()}
+    assert all(kept[r[0]] for r in plain + rich)
+    assert (kept[2000], kept[2001], kept[2002]) == (False, True, False)
