@@ -15,6 +15,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from quakelake.llm.staging import shuffle_partitions
+
 BLOCK_VECTORS = 4096
 _CELLS = 256
 
@@ -74,10 +76,13 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
     vector array<long>.
 
     A query never finds rows of its own id, nor vectors of another dimension;
-    with fewer than ``k`` others it gets them all.  Vectors must hold no nulls.
-    The queries meet the vectors block by block, and each meeting passes on at
+    with fewer than ``k`` others it gets them all.  Vectors must hold no nulls; null and
+    empty ones take no part.  The vectors' blocks are dealt to many tasks, each of
+    which gets a copy of the queries' blocks, and each meeting of two blocks passes on at
     most ``k`` rows a query.
     """
+    queries, vectors = (table.where("size(vector) > 0") for table in (queries, vectors))
+    tasks = shuffle_partitions(vectors)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +105,9 @@ def nearest(queries: DataFrame, vectors: DataFrame, k: int) -> DataFrame:
                 yield pa.record_batch([pa.array(np.concatenate(c)) for c in found], names=["query_id", "vec_id", "score"])
 
     asked = vector_blocks(queries).select("dim", F.col("ids").alias("query_ids"), F.col("exact").alias("query_exact"))
-    meetings = vector_blocks(vectors).join(asked, "dim")
+    asked = asked.withColumn("task", F.explode(F.sequence(F.lit(0), F.lit(tasks - 1))))
+    dealt = vector_blocks(vectors).withColumn("task", F.pmod(F.xxhash64("ids"), F.lit(tasks)).cast("int"))
+    meetings = dealt.join(asked.hint("merge"), ["dim", "task"])
     scored = meetings.mapInArrow(search, "query_id long, vec_id long, score long")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return scored.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
