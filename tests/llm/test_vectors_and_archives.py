@@ -15,7 +15,7 @@ def test_nearest_matches_all_scores(spark):
     rng = np.random.default_rng(3)
     vectors = rng.integers(-300, 300, (700, 8))
     vectors[5] = vectors[6] = vectors[7]  # ties
-    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, [1, 2])]
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(900, [1, 2]), (950, []), (951, None)]
     table = spark.createDataFrame(rows, "vec_id long, vector array<long>")
     queries = table.where("vec_id % 50 = 5 or vec_id = 900")
     got = {(r.query_id, r.rank): (r.vec_id, r.score) for r in vector_search.nearest(queries, table, 4).collect()}
@@ -45,3 +45,26 @@ def test_damaged_archives_are_errors():
     assert len(list(warc.read_records(io.BytesIO(record * 3)))) == 3
     with pytest.raises(ValueError, match="inside a record"):
         list(warc.read_records(io.BytesIO(record * 2 + record[:-20])))
+
+
+def test_archives_of_other_tools_are_read(spark, scratch):
+    """Records with ids of another form, other header case, no digests, and of other types."""
+    import gzip
+
+    def record(kind: str, block: bytes, *more: str) -> bytes:
+        head = ["WARC/1.0", f"warc-type: {kind}", f"Content-length:{len(block)}", *more, "", ""]
+        return gzip.compress("\r\n".join(head).encode() + block + b"\r\n\r\n")
+
+    response = b"HTTP/1.1 200 OK\r\nServer: x\r\n\r\n<p>hello</p>"
+    parts = [
+        record("warcinfo", b"software: another"),
+        record("response", response, "WARC-Record-ID: <urn:uuid:1>", "WARC-Target-URI: http://a.example/"),
+        record("revisit", b"", "WARC-Refers-To: <urn:uuid:1>"),
+    ]
+    with open(f"{scratch}/other.warc.gz", "wb") as file:
+        file.write(b"".join(parts))
+    rows = warc.read_archives(spark.createDataFrame([(f"{scratch}/other.warc.gz",)], "path string")).collect()
+    assert [(r.page_id, r.record_type, r.payload, r.payload_bytes, r.record_id) for r in rows] == [
+        (None, "response", bytearray(b"<p>hello</p>"), 12, "<urn:uuid:1>"),
+        (None, "revisit", None, None, None),
+    ]
