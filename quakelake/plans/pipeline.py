@@ -105,9 +105,10 @@ def ingest_polls(polls: DataFrame, warehouse: Warehouse, bronze_root: str, quara
     try:
         if quarantine:
             set_aside(parsed, warehouse)
-            parsed = parsed.drop("rejects")
-        write_snapshots(snapshots_of(parsed), bronze_root)
-        batch = latest_per_key(raw_rows_of(parsed), "event_id", list(POLL_ORDER)).select(*RAW_COLUMNS)
+        # A poll whose body could not be read counts as failed: it replaces no snapshot.
+        read = parsed.where(~F.exists("rejects", lambda r: r["pos"].isNull())).drop("rejects") if quarantine else parsed
+        write_snapshots(snapshots_of(read), bronze_root)
+        batch = latest_per_key(raw_rows_of(read), "event_id", list(POLL_ORDER)).select(*RAW_COLUMNS)
         return warehouse.merge(RAW_TABLE, batch)
     finally:
         parsed.unpersist()
