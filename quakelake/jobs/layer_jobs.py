@@ -9,6 +9,7 @@ tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakelake.functions import classify, parsing
 from quakelake.operators.merge import after_high_water
@@ -225,3 +226,16 @@ INCREMENTAL_MERGE_SQL = (
 SELECT * FROM facts WHERE event_id NOT IN (SELECT event_id FROM delta)
 UNION ALL SELECT * FROM delta"""
 )
+
+
+# Event time from which staged rows are merged when the fact table's columns change.
+SCHEMA_CHANGE_FROM = "2026-05-06T00:00:00Z"
+
+
+def merged_into_older_schema(spark: SparkSession, data_dir: str, facts: DataFrame) -> DataFrame:
+    """Merges the newest staged quakes into a fact table whose columns are those of an
+    older release: missing columns are added, dropped ones go and types follow."""
+    warehouse, _ = workspace(spark, "schema_sync")
+    warehouse.replace(FACT_TABLE, facts)
+    newest = _staged(spark, data_dir).where(F.col("event_datetime") >= F.lit(SCHEMA_CHANGE_FROM).cast("timestamp"))
+    return warehouse.merge(FACT_TABLE, event_facts(newest))
