@@ -10,13 +10,14 @@ tests.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quakelake.operators.checks import GateFailed
-from quakelake.operators.feed_health import poll_health, report_delay, same_instant_identities
+from quakelake.operators.feed_health import poll_health, report_delay, same_instant_identities, unbroken_coverage as coverage_spans
 from quakelake.operators.sketches import distinct_per_group
 from quakelake.plans import pipeline
 from quakelake.sources import bronze
-from quakelake.sources.feed import unwrap_payloads
+from quakelake.sources.feed import successful_polls, unwrap_payloads, with_records
 from quakelake.streaming.alerts import alert_stream
 from quakelake.streaming.ingest import ingest_stream, seed_stream_table
 from quakelake.jobs.inputs import load, workspace
@@ -247,3 +248,29 @@ def feed_report_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     that listed it: count, median, 90th percentile, maximum and late quakes."""
     use_utc(spark)
     return report_delay(pipeline.polled_raw_rows(_polls(spark, data_dir)))
+
+
+def unbroken_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans for which stored snapshots and polls together hold every quake
+    that a feed listed."""
+    stored = bronze.parse_envelopes(load(spark, data_dir, "bronze_snapshots")).select(
+        F.regexp_extract("snapshot_path", "network=([^/]*)", 1).alias("network"), F.col("ingestion_time").alias("listed_at"), "records"
+    )
+    polled = with_records(successful_polls(_polls(spark, data_dir))).select("network", F.col("polled_at").alias("listed_at"), "records")
+    return coverage_spans(stored.unionByName(polled))
+
+
+UNBROKEN_COVERAGE_SQL = """
+WITH held AS (
+  SELECT regexp_extract(snapshot_path, 'network=([^/]*)', 1) AS network, CAST(content->>'$.ingestion_time' AS TIMESTAMPTZ) AS listed_at,
+         CAST(content->'$.records' AS JSON[]) AS records FROM bronze_snapshots
+  UNION ALL SELECT network, polled_at, CAST(body->'$.Infogempa.gempa' AS JSON[]) FROM feed_polls WHERE http_status = 200),
+listings AS (SELECT network, listed_at, list(DISTINCT CAST(record->>'$.DateTime' AS TIMESTAMPTZ)) AS instants
+             FROM (SELECT network, listed_at, unnest(records) AS record FROM held) GROUP BY ALL),
+marked AS (SELECT *, CASE WHEN list_has_any(instants, lag(instants) OVER (PARTITION BY network ORDER BY listed_at)) THEN 0 ELSE 1 END AS starts
+           FROM listings),
+spans AS (SELECT *, sum(starts) OVER (PARTITION BY network ORDER BY listed_at) AS span FROM marked)
+SELECT network, min(listed_at) AT TIME ZONE 'UTC' AS span_start, max(listed_at) AT TIME ZONE 'UTC' AS span_end,
+       count(DISTINCT listed_at) AS listings, count(DISTINCT instant) AS quakes
+FROM (SELECT network, listed_at, span, unnest(instants) AS instant FROM spans) GROUP BY network, span
+"""

@@ -6,10 +6,11 @@ no group is collected into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quakelake.functions.timeparts import hours_between
+from quakelake.functions.parsing import instant_or_null
+from quakelake.functions.timeparts import hours_between, local_date
 from quakelake.sources.feed import SUCCESS_STATUS, payload_records
 
 
@@ -90,3 +91,45 @@ def report_delay(rows: DataFrame, late_hours: float = 24.0) -> DataFrame:
             "late_quakes",
         )
     )
+
+
+def unbroken_coverage(listings: DataFrame) -> DataFrame:
+    """The spans for which each feed's history is complete.
+
+    ``listings`` has ``network``, ``listed_at`` and ``records``, one row per snapshot or
+    poll; rows of one feed and time are one listing, and empty ones don't count.  A feed
+    lists only its newest quakes, so nothing was missed between two successive
+    listings that share a quake (the same instant; its place may have moved).  Otherwise
+    a new span begins.
+
+    Listings are compared within their UTC day, and days through one row each, so a
+    task holds a feed's days or one day's listings, never a feed's whole history.
+    """
+    instants = F.array_compact(F.transform("records", lambda r: instant_or_null(r["DateTime"])))
+    held = listings.where(F.size("records") > 0).select("network", "listed_at", F.array_distinct(instants).alias("instants"))
+    merged = held.groupBy("network", "listed_at").agg(F.array_distinct(F.flatten(F.collect_set("instants"))).alias("instants"))
+    merged = merged.withColumn("day", local_date(F.col("listed_at")))
+
+    by_day = Window.partitionBy("network").orderBy("day")
+    last_before = merged.groupBy("network", "day").agg(F.max_by("instants", "listed_at").alias("last")).select(
+        "network", "day", F.lag("last").over(by_day).alias("day_before")
+    )
+    within_day = Window.partitionBy("network", "day").orderBy("listed_at")
+    previous = F.coalesce(F.lag("instants").over(within_day), "day_before")
+    starts = F.when(F.coalesce(F.arrays_overlap("instants", previous), F.lit(False)), 0).otherwise(1)
+    marked = merged.join(last_before, ["network", "day"]).withColumn("starts", starts)
+
+    started = marked.groupBy("network", "day").agg(F.sum("starts").alias("n")).select(
+        "network", "day", (F.sum("n").over(by_day) - F.col("n")).alias("spans_before")
+    )
+    so_far = F.sum("starts").over(within_day.rowsBetween(Window.unboundedPreceding, 0))
+    spans = marked.withColumn("so_far", so_far).join(started, ["network", "day"]).select(
+        "network", (F.col("spans_before") + F.col("so_far")).alias("span"), "listed_at", "instants"
+    )
+    counted = spans.groupBy("network", "span").agg(
+        F.min("listed_at").alias("span_start"), F.max("listed_at").alias("span_end"), F.count(F.lit(1)).alias("listings")
+    )
+    quakes = spans.select("network", "span", F.explode("instants").alias("instant")).distinct().groupBy("network", "span").count()
+    return counted.join(quakes, ["network", "span"], "left").select(
+        "network", "span_start", "span_end", "listings", F.coalesce("count", F.lit(0)).alias("quakes")
+    )

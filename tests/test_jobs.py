@@ -9,11 +9,11 @@ import os
 
 import pytest
 
-from quakelake.jobs import bronze_jobs, feed_jobs, health_jobs, layer_jobs, quake_jobs
+from quakelake.jobs import bronze_jobs, feed_jobs, health_jobs, layer_jobs, quake_jobs, seismicity_jobs
 
 import oracle
 
-MODULES = [bronze_jobs, layer_jobs, health_jobs, feed_jobs, quake_jobs]
+MODULES = [bronze_jobs, layer_jobs, health_jobs, feed_jobs, quake_jobs, seismicity_jobs]
 # Replays one load per day; its equality with the one-shot replay is
 # tested in test_pipeline.
 LONG_LOOPS = {"day_by_day_replay"}
@@ -50,6 +50,10 @@ ODD_JOBS = [
     (health_jobs, "check_suite"),
     (feed_jobs, "snapshot_write"),
     (feed_jobs, "live_ingest"),
+    (feed_jobs, "unbroken_coverage"),
+    (seismicity_jobs, "quake_clusters"),
+    (seismicity_jobs, "unusual_activity"),
+    (seismicity_jobs, "strong_quake_recurrence"),
 ]
 
 
