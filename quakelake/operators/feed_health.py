@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from quakelake.functions.parsing import instant_or_null
 from quakelake.functions.timeparts import hours_between, local_date
+from quakelake.session import written
 from quakelake.sources.feed import SUCCESS_STATUS, payload_records
 
 
@@ -108,7 +109,7 @@ def unbroken_coverage(listings: DataFrame) -> DataFrame:
     instants = F.array_compact(F.transform("records", lambda r: instant_or_null(r["DateTime"])))
     held = listings.where(F.size("records") > 0).select("network", "listed_at", F.array_distinct(instants).alias("instants"))
     merged = held.groupBy("network", "listed_at").agg(F.array_distinct(F.flatten(F.collect_set("instants"))).alias("instants"))
-    merged = merged.withColumn("day", local_date(F.col("listed_at")))
+    merged = written(merged.withColumn("day", local_date(F.col("listed_at"))), "listings")
 
     by_day = Window.partitionBy("network").orderBy("day")
     last_before = merged.groupBy("network", "day").agg(F.max_by("instants", "listed_at").alias("last")).select(

@@ -10,19 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quakelake.functions.geo import EARTH_RADIUS_KM, degree_cell, distance_km, position_km, steps_between
-from quakelake.session import run_folder
+from quakelake.session import written
 
 _LOCATED = "latitude is not null and longitude is not null"
 _MICROS_PER_YEAR = 365.25 * 86_400_000_000
 
 
-def _written(df: DataFrame, job: str) -> DataFrame:
-    """``df`` read back from the shared folder, so that loops keep short plans."""
-    path = run_folder(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 # Links between quakes -----------------------------------------------------
 
 #: How much less a distance counts than a delay in a link (the fractal dimension of epicentres).
@@ -94,7 +87,7 @@ def _first_ancestors(parents: DataFrame) -> DataFrame:
         step = now.join(above, F.col("root") == F.col("via"), "left").select(
             "event_id", F.coalesce("higher", "root").alias("root"), F.col("higher").isNotNull().alias("moved")
         )
-        step = _written(step, "ancestors")
+        step = written(step, "ancestors")
         now = step.select("event_id", "root")
         if step.where("moved").isEmpty():
             return now
@@ -111,7 +104,7 @@ def quake_clusters(facts: DataFrame, max_link: float = -5.0) -> DataFrame:
     without a valid magnitude or a place take no part.
     """
     quakes = facts.where(f"magnitude_valid and {_LOCATED}").select("event_id", "event_datetime", "magnitude", "latitude", "longitude")
-    parents = _written(_strongest_links(quakes, max_link), "links")
+    parents = written(_strongest_links(quakes, max_link), "links")
     members = quakes.join(parents, "event_id", "left").join(_first_ancestors(parents), "event_id", "left")
     members = members.withColumn("root", F.coalesce("root", "event_id"))
     main = F.min(F.struct(-F.col("magnitude"), "event_datetime", "event_id"))
@@ -183,7 +176,7 @@ def _settled_closest_first(pairs: DataFrame) -> DataFrame:
         step = step.withColumn("settled", (F.col("rank") == F.col("best")) & (F.col("rank") == F.min("rank").over(second)))
         step = step.withColumn("gone", F.max("settled").over(second))
         step = step.withColumn("gone", F.col("gone") | F.max("settled").over(first)).where("settled or not gone")
-        step = _written(step.drop("best"), "matches")
+        step = written(step.drop("best"), "matches")
         found = step.where("settled").select(pairs.columns)
         settled = found if settled is None else settled.unionByName(found)
         open_pairs = step.where("not gone").select(pairs.columns)
