@@ -43,6 +43,11 @@ def _word_keys(text: Column) -> Column:
     return F.transform(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
 
 
+def _word_count(text: Column) -> Column:
+    """The number of ``_word_keys``, without making them."""
+    return F.regexp_count(F.lower(text), F.lit(r"[\p{L}\p{N}]+"))
+
+
 def _expected(documents: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
     """How many occurrences of each ``shared`` line chance explains: line, expected.
     A line of n words is expected as often as there are lines of n words, times
@@ -95,7 +100,7 @@ def without_boilerplate(
     """
     row = F.xxhash64("doc_id", "text", site)
     sited = documents.select("doc_id", "text", F.coalesce(F.concat(F.lit("="), F.col(site).cast("string")), F.lit("")).alias("site"), row.alias("row"))
-    keyed = F.transform(_lines(F.col("text")), lambda x: F.struct(_line_key(x).alias("line"), F.size(_word_keys(x)).alias("n_words")))
+    keyed = F.transform(_lines(F.col("text")), lambda x: F.struct(_line_key(x).alias("line"), _word_count(x).alias("n_words")))
     spelled = sited.select("row", "doc_id", "site", F.explode(F.array_distinct(keyed)).alias("found")).select("row", "doc_id", "site", "found.*")
     lines = staged(spelled.where("line is not null"), "lines")
     shared = staged(boilerplate_lines(lines, least_sites), "shared-lines")
