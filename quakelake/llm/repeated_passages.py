@@ -13,6 +13,10 @@ are found in three steps that never compare documents pairwise:
    round puts one symbol before every segment's suffix and updates their order
    (the collection's Burrows-Wheeler transform at that column) and the common
    prefixes of neighbours.  Neighbours that share the full length are repeats.
+
+A passage quoted in very many places has a different segment in each of them.
+Such a crowded anchor has its segments taken apart into single strings, which
+spread over the cluster by their hash and are settled like whole segments.
 """
 
 from __future__ import annotations
@@ -26,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.llm.shared_files import mapped_array, save_array
-from quakelake.llm.staging import shuffle_partitions, staged
+from quakelake.llm.staging import staged, text_groups
 from quakelake.llm.textblocks import Block, blocks, mixed, span_hashes
 from quakelake.session import run_folder
 
@@ -37,8 +41,12 @@ _PLACE = np.uint64((1 << 24) - 1)
 _LONGEST_BLOCK = 1 << 20
 _HELD_SEGMENTS = 250_000
 
-#: How segments travel between tasks: packed arrays of these types.
-_PACKED = {"anchors": "<u8", "contents": "<u8", "docs": "<i8", "starts": "<u4", "strings": "<u1"}
+#: An anchor with more different segments than this is crowded.
+CROWDED = 10_000
+
+#: How segments and anchors travel between tasks, many in one row.
+_SEGMENT = np.dtype([("content", "<u8"), ("doc", "<i8"), ("start", "<u4"), ("strings", "<u1")])
+_ANCHOR = np.dtype([("anchor", "<u8"), ("content", "<u8"), ("segments", "<u4")])
 
 
 class Segments(NamedTuple):
@@ -137,50 +145,107 @@ def _spans(docs: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.RecordB
     return pa.record_batch([pa.array(x.astype(np.int64)) for x in (docs[first], starts[first], last)], names=["doc_id", "start", "end"])
 
 
-def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
+def _shard(hashes: np.ndarray, shards: int) -> np.ndarray:
+    return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
+
+
+def _by_shard(kind: str, records: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
+    """One row with all records of each shard."""
+    order = np.argsort(shard, kind="stable")
+    records, shard = records[order], shard[order]
+    first = np.flatnonzero(np.concatenate([[True], shard[1:] != shard[:-1]])) if len(shard) else shard
+    cuts = np.append(first, len(records))
+    data = [records[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+    columns = [pa.array([kind] * len(first), pa.string()), pa.array(shard[first].astype(np.int32)), pa.array(data, pa.binary())]
+    return pa.record_batch(columns, names=["kind", "shard", "data"])
+
+
+def _records(column: pa.ChunkedArray, dtype: np.dtype) -> np.ndarray:
+    return np.concatenate([np.frombuffer(x.as_buffer(), dtype) for x in column])
+
+
+def _repeated(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The order of segments by content and age, and which of them, in that order,
+    repeat an older one."""
+    order = np.lexsort((records["start"], records["doc"], records["content"]))
+    content = records["content"][order]
+    return order, np.concatenate([[False], content[1:] == content[:-1]])[: len(order)]
+
+
+def _single_strings(data: np.ndarray, starts: np.ndarray, strings: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Every string of some segments: its segment, start and hash."""
+    segment = np.repeat(np.arange(len(starts)), strings)
+    start = starts[segment] + np.arange(len(segment)) - np.repeat(np.cumsum(strings) - strings, strings)
+    return segment, start, span_hashes(data, start, start + length)
+
+
+class _SharedAnchors:
+    """The stored anchors that stand in different segments."""
+
+    def __init__(self, folder: str, shards: int):
+        self._folder, self._shards = folder, shards
+        self._files: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def __call__(self, anchors: np.ndarray) -> np.ndarray:
+        """0 for an anchor of one segment, 1 for a shared and 2 for a crowded one."""
+        found = np.zeros(len(anchors), np.uint8)
+        order = np.argsort(anchors)
+        ranked = anchors[order]
+        shard = _shard(ranked, self._shards)
+        cuts = np.searchsorted(shard, np.arange(self._shards + 1))
+        for i in np.flatnonzero(np.diff(cuts)).tolist():
+            if i not in self._files:
+                self._files[i] = mapped_array(f"{self._folder}/shared-{i}", "<u8"), mapped_array(f"{self._folder}/kinds-{i}", "<u1")
+            stored, kinds = self._files[i]
+            part = ranked[cuts[i] : cuts[i + 1]]
+            if len(stored):
+                at = np.minimum(np.searchsorted(stored, part), len(stored) - 1)
+                found[order[cuts[i] : cuts[i + 1]]] = np.where(stored[at] == part, kinds[at], 0)
+        return found
+
+
+def repeated_spans(documents: DataFrame, length: int = LENGTH, crowded: int = CROWDED) -> DataFrame:
     """Intervals of bytes (doc_id, start, end) that cover every string of
     ``length`` bytes that also starts earlier: in a smaller doc_id, or earlier in
     the same document.  Intervals of a document may touch or overlap.
 
     ``documents`` has doc_id long and text; rows with a null in either, and texts
-    shorter than ``length``, give nothing.  It is read twice.
+    shorter than ``length``, give nothing.  It is read three times, once for its
+    size alone.  ``crowded`` decides how an anchor's segments are compared, not
+    what is found.
     """
-    shards, folder = shuffle_partitions(documents), run_folder(documents.sparkSession, "llm/anchors")
     rows = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
+    shards, folder = text_groups(rows), run_folder(documents.sparkSession, "llm/anchors")
     width = length - GRAM
 
-    def folded(held: list[list[np.ndarray]]) -> tuple[list[np.ndarray], list[np.ndarray]]:
-        """Segments (anchor, content, doc, start, strings) split into the first of each content and its repeats."""
-        columns = [np.concatenate(c) for c in zip(*held, strict=True)]
-        order = np.lexsort((columns[3], columns[2], columns[1]))
-        columns = [c[order] for c in columns]
-        repeat = np.zeros(len(order), bool)
-        repeat[1:] = columns[1][1:] == columns[1][:-1]
-        return [c[~repeat] for c in columns], [c[repeat] for c in columns]
+    def dealt(records: np.ndarray) -> tuple[np.ndarray, Iterator[pa.RecordBatch]]:
+        """Sends the first segment of each content to be settled, and its repeats on
+        as they are.  Also returns which segments are first."""
+        order, repeat = _repeated(records)
+        first, repeats = records[order[~repeat]], records[order[repeat]]
+        rows = _by_shard("segments", first, _shard(first["content"], shards)), _by_shard("repeats", repeats, repeats["doc"] % shards)
+        return order[~repeat], iter(rows)
 
     def anchor(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def packed(columns: list[np.ndarray], cuts: np.ndarray, shard: np.ndarray) -> pa.RecordBatch:
-            blobs = [pa.array([c[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)], pa.binary()) for c in columns]
-            return pa.record_batch([pa.array(shard.astype(np.int32)), *blobs], names=["shard", *_PACKED])
-
-        def flush(held: list[list[np.ndarray]]) -> Iterator[pa.RecordBatch]:
-            first, repeats = folded(held)
-            # Settled repeats travel on as they are, in shards of their own.
-            yield packed(repeats, np.array([0, len(repeats[0])]), np.array([-1 - held[0][2][0] % shards]))
-            shard = (first[0] >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-            yield packed([c[order] for c in first], cuts, np.arange(shards))
+        def flush(held: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+            records, anchors = (np.concatenate(x) for x in zip(*held, strict=True))
+            first, rows = dealt(records)
+            yield from rows
+            found, at, segments_of = np.unique(anchors[first], return_index=True, return_counts=True)
+            summary = np.empty(len(found), _ANCHOR)
+            summary["anchor"], summary["content"], summary["segments"] = found, records["content"][first[at]], segments_of
+            yield _by_shard("anchors", summary, _shard(found, shards))
 
         held, size = [], 0
         for batch in batches:
             docs = batch.column(0).to_numpy()
             for first, before, block in parts(batch.column(1), length):
                 s = segments(block, length)
-                if len(s.row):
-                    found = [s.anchor, s.content, docs[first + s.row], s.start - block.starts[s.row] + before, s.strings]
-                    held.append([c.astype(t) for c, t in zip(found, _PACKED.values(), strict=True)])
-                    size += len(s.row)
+                records = np.empty(len(s.row), _SEGMENT)
+                records["content"], records["doc"], records["strings"] = s.content, docs[first + s.row], s.strings
+                records["start"] = s.start - block.starts[s.row] + before
+                held.append((records, s.anchor))
+                size += len(records)
                 if size > _HELD_SEGMENTS:
                     yield from flush(held)
                     held, size = [], 0
@@ -188,59 +253,74 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
             yield from flush(held)
 
     def settle(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
-        held = [[np.frombuffer(x.as_buffer(), t) for x in table[name]] for name, t in _PACKED.items()]
-        if key[0].as_py() < 0:
-            _, _, docs, starts, strings = (np.concatenate(c) for c in held)
-        else:
-            first, (_, _, docs, starts, strings) = folded(list(zip(*held, strict=True)))
-            anchors, n = np.unique(first[0], return_counts=True)
-            save_array(f"{folder}/shared-{key[0].as_py()}", anchors[n > 1])
-        starts = starts.astype(np.int64)
-        return pa.Table.from_batches([_spans(docs, starts, starts + strings + length - 1)])
+        kind, shard = key[0].as_py(), key[1].as_py()
+        if kind == "anchors":
+            store_shared(shard, _records(table["data"], _ANCHOR))
+            return pa.table({name: pa.array([], pa.int64()) for name in ("doc_id", "start", "end")})
+        records = _records(table["data"], _SEGMENT)
+        if kind == "segments":
+            order, repeat = _repeated(records)
+            records = records[order[repeat]]
+        starts = records["start"].astype(np.int64)
+        return pa.Table.from_batches([_spans(records["doc"], starts, starts + records["strings"] + length - 1)])
+
+    def store_shared(shard: int, records: np.ndarray) -> None:
+        records = records[np.lexsort((records["content"], records["anchor"]))]
+        anchors, first, times = np.unique(records["anchor"], return_index=True, return_counts=True)
+        found = np.add.reduceat(records["segments"].astype(np.int64), first) if len(first) else first
+        # Different segments met in one task, or in different ones.
+        shared = (found > times) | (records["content"][first] != records["content"][first + times - 1])
+        save_array(f"{folder}/shared-{shard}", anchors[shared])
+        save_array(f"{folder}/kinds-{shard}", np.where(found[shared] > crowded, 2, 1).astype("<u1"))
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files: dict[int, np.ndarray] = {}
-
-        def shared(anchors: np.ndarray) -> np.ndarray:
-            found = np.zeros(len(anchors), bool)
-            order = np.argsort(anchors)
-            ranked = anchors[order]
-            shard = ((ranked >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int64)
-            cuts = np.searchsorted(shard, np.arange(shards + 1))
-            for i in np.flatnonzero(np.diff(cuts)).tolist():
-                if i not in files:
-                    files[i] = mapped_array(f"{folder}/shared-{i}", "<u8")
-                part = ranked[cuts[i] : cuts[i + 1]]
-                if len(files[i]):
-                    at = np.minimum(np.searchsorted(files[i], part), len(files[i]) - 1)
-                    found[order[cuts[i] : cuts[i + 1]]] = files[i][at] == part
-            return found
+        def row_per_group(batch: pa.RecordBatch) -> pa.RecordBatch:
+            none = pa.nulls(len(batch), pa.int64())
+            return pa.record_batch([batch.column(0), batch.column(1), none, none, none, batch.column(2)], names=names)
 
+        names = ["kind", "shard", "doc_id", "start", "back", "data"]
+        shared, strings, size = _SharedAnchors(folder, shards), [], 0
         for batch in batches:
             docs = batch.column(0).to_numpy()
             for first, before, block in parts(batch.column(1), length):
                 s = segments(block, length)
-                s = Segments(*(c[shared(s.anchor)] for c in s)) if len(s.row) else s
                 # Of equal segments in a block the oldest is enough; the others are settled.
                 order = np.lexsort((s.start, docs[first + s.row], s.content))
                 _, kept = np.unique(s.content[order], return_index=True)
                 s = Segments(*(c[order[kept]] for c in s))
+                kinds = shared(s.anchor)
+                apart, s = (Segments(*(c[kinds == kind] for c in s)) for kind in (2, 1))
                 data, ends = block.data.tobytes(), s.start + s.strings + length - 1
                 yield pa.record_batch(
                     [
+                        pa.array(["texts"] * len(s.row), pa.string()),
                         pa.array((s.anchor % np.uint64(shards)).astype(np.int32)),
                         pa.array(docs[first + s.row]),
                         pa.array(s.start - block.starts[s.row] + before),
                         pa.array(s.back),
                         pa.array([data[a:b] for a, b in zip(s.start.tolist(), ends.tolist(), strict=True)], pa.binary()),
                     ],
-                    names=["shard", "doc_id", "start", "back", "text"],
+                    names=names,
                 )
+                if len(apart.row):
+                    segment, start, content = _single_strings(block.data, apart.start, apart.strings, length)
+                    records, row = np.empty(len(start), _SEGMENT), apart.row[segment]
+                    records["content"], records["doc"], records["strings"] = content, docs[first + row], 1
+                    records["start"] = start - block.starts[row] + before
+                    strings.append(records)
+                    size += len(records)
+                if size > _HELD_SEGMENTS:
+                    yield from map(row_per_group, dealt(np.concatenate(strings))[1])
+                    strings, size = [], 0
+        if strings:
+            yield from map(row_per_group, dealt(np.concatenate(strings))[1])
 
     def compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
+        if key[0].as_py() != "texts":
+            return settle(key, table)
         docs, starts, back = (table[c].to_numpy() for c in ("doc_id", "start", "back"))
-        sizes = np.array([len(x.as_py()) for x in table["text"]])
-        data = np.frombuffer(b"".join(table["text"].to_pylist()), np.uint8)
+        sizes = np.array([len(x.as_py()) for x in table["data"]])
+        data = np.frombuffer(b"".join(table["data"].to_pylist()), np.uint8)
         age = np.empty(len(docs), np.int64)
         age[np.lexsort((starts + back, docs))] = np.arange(len(docs))
         columns = np.arange(width + length)
@@ -252,10 +332,10 @@ def repeated_spans(documents: DataFrame, length: int = LENGTH) -> DataFrame:
         start = starts[row] + column - offset[row]
         return pa.Table.from_batches([_spans(docs[row], start, start + length)])
 
-    columns = "shard int, anchors binary, contents binary, docs binary, starts binary, strings binary"
-    settled = staged(rows.mapInArrow(anchor, columns).groupBy("shard").applyInArrow(settle, _SPANS), "settled-spans")
-    edges = rows.mapInArrow(collect, "shard int, doc_id long, start long, back long, text binary")
-    return settled.unionByName(edges.groupBy("shard").applyInArrow(compare, _SPANS))
+    anchored = rows.mapInArrow(anchor, "kind string, shard int, data binary")
+    settled = staged(anchored.groupBy("kind", "shard").applyInArrow(settle, _SPANS), "settled-spans")
+    edges = rows.mapInArrow(collect, "kind string, shard int, doc_id long, start long, back long, data binary")
+    return settled.unionByName(edges.groupBy("kind", "shard").applyInArrow(compare, _SPANS))
 
 
 def without_repeats(documents: DataFrame, length: int = LENGTH) -> DataFrame:

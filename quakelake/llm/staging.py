@@ -12,6 +12,9 @@ from quakelake.session import run_folder
 #: Rows that go to Python at once.
 BATCH_ROWS = 1000
 
+#: Text that one group of a shuffle stands for.
+GROUP_BYTES = 32 << 20
+
 
 def use_small_batches(spark: SparkSession) -> None:
     """Sends texts to Python in small batches.  Whole texts are large, and both
@@ -34,6 +37,13 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def text_groups(texts: DataFrame) -> int:
+    """Into how many groups to deal what tasks derive from ``texts`` (text), so that a
+    group stays as small in a large collection: at least one for every shuffle partition."""
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    return max(shuffle_partitions(texts), size // GROUP_BYTES + 1)
+
+
 def with_position(
     rows: DataFrame, group: Sequence[str], order: Sequence[str], spread_by: Sequence[str], name: str
 ) -> DataFrame:

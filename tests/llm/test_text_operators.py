@@ -96,21 +96,40 @@ def test_fullest_combination_matches_brute_force():
         assert sum(x * n for x, n in found) == max(s for s in sums if s <= space)
 
 
-def test_repeated_passages_match_brute_force(documents, texts, empty):
-    got = {r.doc_id: r for r in repeated_passages.without_repeats(documents).collect()}
-    seen: set[bytes] = set()
+def repeated_bytes(texts: dict[int, str | None]) -> dict[int, np.ndarray]:
+    """Marks every byte of a 100-byte string that also starts earlier."""
+    seen, marks = set(), {}
     for doc_id, text in texts.items():
         data = (text or "").encode()
-        removed = np.zeros(len(data), bool)
+        marks[doc_id] = np.zeros(len(data), bool)
         for i in range(len(data) - 99):
             if data[i : i + 100] in seen:
-                removed[i : i + 100] = True
+                marks[doc_id][i : i + 100] = True
             seen.add(data[i : i + 100])
-        assert got[doc_id].kept == np.frombuffer(data, np.uint8)[~removed].tobytes()
+    return marks
+
+
+def test_repeated_passages_match_brute_force(documents, texts, empty):
+    got = {r.doc_id: r for r in repeated_passages.without_repeats(documents).collect()}
+    for doc_id, removed in repeated_bytes(texts).items():
+        data = np.frombuffer((texts[doc_id] or "").encode(), np.uint8)
+        assert got[doc_id].kept == data[~removed].tobytes()
         assert sum(r.end - r.start for r in got[doc_id].removed) == removed.sum()
     assert repeated_passages.without_repeats(empty).count() == 0
 
 
+@pytest.mark.parametrize("crowded", [3, 1000])
+def test_a_passage_quoted_everywhere_is_found_in_either_way(spark, crowded):
+    quoted = prose(61, 40)
+    texts = {i: f"{prose(100 + i, 30)} {quoted[i % 5 :]} {prose(200 + i % 7, 30)}" for i in range(40)}
+    rows = spark.createDataFrame(list(texts.items()), "doc_id long, text string").repartition(5)
+    found = {i: np.zeros(len(t), bool) for i, t in texts.items()}
+    for r in repeated_passages.repeated_spans(rows, crowded=crowded).collect():
+        found[r.doc_id][r.start : r.end] = True
+    expected = repeated_bytes(texts)
+    assert all(np.array_equal(found[i], expected[i]) for i in texts)
+
+
 def test_near_duplicates(documents, empty):
     classes = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(documents).collect()}
     assert classes == {0: 0, 1: 0, 2: 0, 3: 3, 4: 3, 5: 3, 6: 6, 7: 7, 8: 8, 9: 9}
