@@ -35,6 +35,7 @@ LEAST_COUNT = 10
 CONTAINED_SHARE = 0.5
 
 _HELD = 4_000_000
+_BLOCK_BYTES = 1 << 21
 _INDEX_KEYS = 4_000_000
 
 #: Lower case, and every character that ends a piece as a line end.
@@ -91,7 +92,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
 
         for batch in batches:
             for lang, part in _by_language(batch):
-                for block in blocks(part.column(1), 1 << 23):
+                for block in blocks(part.column(1), _BLOCK_BYTES):
                     plain, starts, ends, _, hashes = _hashed_words(block)
                     keys, first, counts = np.unique(hashes, return_index=True, return_counts=True)
                     held.setdefault(lang, []).append((keys, counts, _sliced(plain.data, starts[first], ends[first])))
@@ -154,7 +155,7 @@ def word_occurrences(texts: DataFrame, index: GroupIndex) -> DataFrame:
     def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for lang, part in _by_language(batch):
-                for block in blocks(part.column(1), 1 << 23):
+                for block in blocks(part.column(1), _BLOCK_BYTES):
                     plain, starts, _, first, hashes = _hashed_words(block)
                     piece = np.cumsum(_ENDS_PIECE[plain.data])[starts] if len(starts) else starts
                     fresh = np.ones(len(starts), bool)
