@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quakelake.llm.shared_files import mapped_array, save_array
-from quakelake.llm.staging import shuffle_partitions, staged
+from quakelake.llm.staging import staged, text_groups
 from quakelake.llm.textblocks import Block, blocks, lower_ascii, span_hashes, word_spans
 from quakelake.session import run_folder
 
@@ -85,6 +85,12 @@ def _bounds(shards: int, bits: int) -> np.ndarray:
     return np.array([(i << bits) // shards for i in range(shards)], np.uint64)
 
 
+def _save_counts(path: str, keys: np.ndarray, counts: np.ndarray) -> None:
+    """Stores counts in four bytes each, or in eight where one doesn't fit."""
+    save_array(f"{path}.keys", keys)
+    save_array(f"{path}.counts", counts.astype("<u4" if counts.max(initial=0) < 1 << 32 else "<u8"))
+
+
 def _merged(table: pa.Table, dtype: str) -> tuple[np.ndarray, np.ndarray]:
     keys = np.concatenate([np.frombuffer(x.as_py(), dtype) for x in table["keys"]])
     counts = np.concatenate([np.frombuffer(x.as_py(), "<u4") for x in table["counts"]])
@@ -121,7 +127,7 @@ def learn(documents: DataFrame) -> BigramModel:
     """Counts all of ``documents`` (text) and stores the model in the shared folder.
     A null text is empty; without rows every word is unknown."""
     spark = documents.sparkSession
-    shards, folder = shuffle_partitions(documents), run_folder(spark, "llm/bigrams")
+    shards, folder = text_groups(documents), run_folder(spark, "llm/bigrams")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
@@ -150,8 +156,7 @@ def learn(documents: DataFrame) -> BigramModel:
         """Stores one range.  Passes on its totals, and how many words each word follows."""
         kind, shard = key[0].as_py(), key[1].as_py()
         keys, counts = _merged(table, "<u8")
-        save_array(f"{folder}/{kind}-{shard}.keys", keys)
-        save_array(f"{folder}/{kind}-{shard}.counts", counts.astype("<u4"))
+        _save_counts(f"{folder}/{kind}-{shard}", keys, counts)
         totals = totals_of(kind, shard, counts)
         if kind == "words":
             return pa.Table.from_batches([totals])
@@ -165,8 +170,7 @@ def learn(documents: DataFrame) -> BigramModel:
     def merge_followed(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
         shard = key[1].as_py()
         keys, counts = _merged(table, "<u8")
-        save_array(f"{folder}/followed-{shard}.keys", keys << _HALF)
-        save_array(f"{folder}/followed-{shard}.counts", counts.astype("<u4"))
+        _save_counts(f"{folder}/followed-{shard}", keys << _HALF, counts)
         return pa.Table.from_batches([totals_of("followed", shard, counts)])
 
     counted = documents.select("text").mapInArrow(count, _COUNTS)
@@ -199,10 +203,10 @@ class _Lookup:
         cuts = np.append(np.searchsorted(keys, self._bounds), len(keys))
         for shard in np.flatnonzero(np.diff(cuts)).tolist():
             if shard not in self._files:
-                self._files[shard] = (
-                    mapped_array(f"{self._name}-{shard}.keys", "<u8"),
-                    mapped_array(f"{self._name}-{shard}.counts", self._dtype).reshape(-1, self._width),
-                )
+                stored, values = mapped_array(f"{self._name}-{shard}.keys", "<u8"), mapped_array(f"{self._name}-{shard}.counts", self._dtype)
+                if self._dtype == "<u4" and len(values) > len(stored):
+                    values = values.view("<u8")
+                self._files[shard] = stored, values.reshape(-1, self._width)
             stored, values = self._files[shard]
             part = keys[cuts[shard] : cuts[shard + 1]]
             if len(stored):

@@ -282,6 +282,15 @@ def test_bigram_scores_match_the_formula(spark, documents, empty):
     assert ngram_model.scored(empty, ngram_model.learn(empty)).count() == 0
 
 
+def test_counts_beyond_four_bytes_are_kept(scratch):
+    keys = np.array([5, 1 << 40], np.uint64)
+    for name, counts in (("small", [7, 9]), ("large", [7, 5_000_000_000])):
+        ngram_model._save_counts(f"{scratch}/{name}-0", keys, np.array(counts))
+        model = ngram_model.BigramModel(scratch, 1, 0, 0, np.zeros(4), np.zeros(4), 0, 1.0)
+        found = ngram_model._Lookup(model, name, "<u4")(np.array([5, 6, 1 << 40], np.uint64))
+        assert found[:, 0].tolist() == [counts[0], 0, counts[1]]
+
+
 def test_digest_of_kept_bytes_is_stable(documents):
     once, again = (
         {r.doc_id: hashlib.sha256(r.kept).hexdigest() for r in repeated_passages.without_repeats(documents.repartition(n)).collect()}
