@@ -34,18 +34,18 @@ def _lines(text: Column) -> Column:
 
 def _line_key(line: Column) -> Column:
     """Equal for lines that differ only in surrounding white space; null for blank lines."""
-    bare = F.regexp_replace(line, r"^[\x20\x09-\x0D]+|[\x20\x09-\x0D]+$", "")
+    bare = F.btrim(line, F.lit(" \t\n\x0b\x0c\r"))
     return F.when(bare != "", F.xxhash64(bare))
 
 
 def _word_keys(text: Column) -> Column:
     """The words of a text without case and punctuation, hashed."""
-    return F.transform(F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.transform(F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(F.lower(w)))
 
 
 def _word_count(text: Column) -> Column:
     """The number of ``_word_keys``, without making them."""
-    return F.regexp_count(F.lower(text), F.lit(r"[\p{L}\p{N}]+"))
+    return F.regexp_count(text, F.lit(r"[\p{L}\p{N}]+"))
 
 
 def _expected(documents: DataFrame, lines: DataFrame, shared: DataFrame) -> DataFrame:
