@@ -38,9 +38,18 @@ def _line_key(line: Column) -> Column:
     return F.when(bare != "", F.xxhash64(bare))
 
 
+def _split_words(text: Column) -> Column:
+    """The words of a text without punctuation, and maybe empty ones at its ends."""
+    return F.split(text, r"[^\p{L}\p{N}]+")
+
+
+def _word_key(word: Column) -> Column:
+    return F.xxhash64(F.lower(word))
+
+
 def _word_keys(text: Column) -> Column:
     """The words of a text without case and punctuation, hashed."""
-    return F.transform(F.filter(F.split(text, r"[^\p{L}\p{N}]+"), lambda w: w != ""), lambda w: F.xxhash64(F.lower(w)))
+    return F.transform(F.filter(_split_words(text), lambda w: w != ""), _word_key)
 
 
 def _word_count(text: Column) -> Column:
@@ -52,7 +61,9 @@ def _expected(documents: DataFrame, lines: DataFrame, shared: DataFrame) -> Data
     """How many occurrences of each ``shared`` line chance explains: line, expected.
     A line of n words is expected as often as there are lines of n words, times
     the shares its words have among all words."""
-    words = documents.select(F.explode(_word_keys(F.col("text"))).alias("word")).groupBy("word").agg(F.count(F.lit(1)).alias("times"))
+    # Hashed after they are exploded: lambdas over arrays run outside of generated code.
+    words = documents.select(F.explode(_split_words(F.col("text"))).alias("word")).where("word != ''")
+    words = words.groupBy(_word_key(F.col("word")).alias("word")).agg(F.count(F.lit(1)).alias("times"))
     words = staged(words, "line-words")
     total = words.agg(F.sum("times").alias("all_words"))
     wordings = documents.join(shared.select(F.col("home").alias("doc_id")).distinct(), "doc_id", "left_semi")
