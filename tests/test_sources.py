@@ -136,6 +136,18 @@ def test_keep_all_snapshots(spark, scratch):
     assert back.where("snapshot_path like '%/poll_id=10'").count() == 1
 
 
+def test_kept_polls_share_files(spark, scratch):
+    """Files follow the volume, not the number of polls; a later write keeps the day's earlier polls."""
+    root = os.path.join(scratch, "bronze")
+    rows = [(i, "nat", at(1, i // 3, i % 3), "u", 200, payload(SAMPLE_RECORDS)) for i in range(60)]
+    for part in (rows[:40], rows[30:]):
+        bronze.write_snapshots(bronze.daily_snapshots(polls_frame(spark, part), keep_all=True), root, keep_all=True)
+    back = bronze.read_bronze(spark, root)
+    assert back.count() == back.select("snapshot_path").distinct().count() == 60
+    assert bronze.snapshot_records(back).count() == 60 * len(SAMPLE_RECORDS)
+    assert len(glob.glob(f"{root}/**/*.parquet", recursive=True)) <= 4
+
+
 def test_range_scan_prunes_partitions(spark, scratch):
     root = os.path.join(scratch, "bronze")
     bronze.write_snapshots(bronze.daily_snapshots(polls_frame(spark, poll_rows())), root)
