@@ -4,6 +4,7 @@ partition-wise table store."""
 from __future__ import annotations
 
 import datetime as dt
+import glob
 import os
 
 import pytest
@@ -106,6 +107,29 @@ def test_replay_equals_day_by_day(spark, scratch, sf001):
     assert result.table.count() == result.table.select("event_id").distinct().count()
 
 
+def files_of_copies(monkeypatch):
+    """Collects how many files each scratch copy of a merge has."""
+    counts, discard = [], Warehouse._discard
+
+    def counted(self, path):
+        counts.append(len(glob.glob(f"{path}/part-*")))
+        discard(self, path)
+
+    monkeypatch.setattr(Warehouse, "_discard", counted)
+    return counts
+
+
+def test_a_replayed_day_writes_few_files(spark, scratch, monkeypatch):
+    """One file for each shuffle partition made a day of few rows take seconds."""
+    hours = [quake((f"2026-06-01T{h:02d}:00:00+07:00", "-7.50,110.30"), "5.0") for h in range(8, 24)]
+    for day in (1, 2):
+        bronze.write_snapshots(bronze.daily_snapshots(poll(spark, day, day, hours)), f"{scratch}/bronze")
+    counts = files_of_copies(monkeypatch)
+    table = pipeline.day_by_day_replay(bronze.read_bronze(spark, f"{scratch}/bronze"), Warehouse(spark, f"{scratch}/wh"))
+    assert table.count() == len(hours)
+    assert counts and max(counts) <= 3
+
+
 def test_merge_rewrites_only_touched_partitions(spark, scratch):
     spec = TableSpec("t", key="k", partition_column="d", columns=("k", "d", "v"))
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
