@@ -130,6 +130,16 @@ def test_a_replayed_day_writes_few_files(spark, scratch, monkeypatch):
     assert counts and max(counts) <= 3
 
 
+def test_a_caught_up_day_writes_few_files(spark, scratch, monkeypatch):
+    """The same for the loads of raw, staging and facts."""
+    hours = [quake((f"2026-06-01T{h:02d}:00:00+07:00", "-7.50,110.30"), "5.0") for h in range(8, 24)]
+    polls = poll(spark, 1, 1, hours[:8]).unionByName(poll(spark, 2, 2, hours))
+    counts = files_of_copies(monkeypatch)
+    facts = pipeline.incremental_catchup(polls, Warehouse(spark, f"{scratch}/wh"), f"{scratch}/bronze")
+    assert facts.count() == len(hours)
+    assert counts and max(counts) <= 3
+
+
 def test_merge_rewrites_only_touched_partitions(spark, scratch):
     spec = TableSpec("t", key="k", partition_column="d", columns=("k", "d", "v"))
     wh = Warehouse(spark, os.path.join(scratch, "wh"))
