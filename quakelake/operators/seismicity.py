@@ -37,8 +37,10 @@ def _strongest_links(quakes: DataFrame, max_link: float) -> DataFrame:
 
     The weaker a quake and the longer ago, the nearer its followers must be.  For
     each band of delays a quake therefore enters the cubes within the radius it
-    reaches at the band's start, and later quakes look into their own cube of every size.
+    reaches at the band's start, and later quakes look into their own cube of every size
+    in use.  A cube is known by a hash: where two share one, some quakes meet in vain.
     """
+    cube = F.xxhash64("band", "edge", "period", "x", "y", "z").alias("cube")
     t = F.unix_micros("event_datetime")
     span = quakes.agg(F.max(t) - F.min(t)).scalar()
     bands = F.array(*[
@@ -57,23 +59,24 @@ def _strongest_links(quakes: DataFrame, max_link: float) -> DataFrame:
     for size in reversed(_EDGES[:-1]):
         edge = F.when(F.col("radius") * 2 <= size, size).otherwise(edge)
     reaching = reaching.withColumn("edge", edge)
+    used = F.broadcast(reaching.select("band", "edge").distinct())
     for name in "xyz":
         low, high = F.greatest(F.col(name) - F.col("radius"), F.lit(0)), F.least(F.col(name) + F.col("radius"), F.lit(2 * _SHIFT))
         reaching = reaching.withColumn(name, F.explode(steps_between(low, high, F.col("edge"))))
     period = F.explode(steps_between(F.col("t") + F.col("after"), F.col("t") + F.col("until"), F.col("until")))
     earlier = reaching.withColumn("period", period).select(
-        "band", "edge", "period", "x", "y", "z", F.col("event_id").alias("parent_event_id"), F.col("t").alias("t0"),
+        cube, F.col("event_id").alias("parent_event_id"), F.col("t").alias("t0"),
         F.col("latitude").alias("lat0"), F.col("longitude").alias("lon0"), F.col("magnitude").alias("m0"),
     )
 
-    later = placed.withColumn("edge", F.explode(F.array(*map(F.lit, _EDGES)))).select(
+    later = placed.join(used, "band").select(
         "band", "edge", F.floor(F.col("t") / F.col("until")).alias("period"),
         *[F.floor(F.col(name) / F.col("edge")).alias(name) for name in "xyz"], "event_id", "t", "latitude", "longitude",
-    )
+    ).select(cube, "event_id", "t", "latitude", "longitude")
     years = (F.col("t") - F.col("t0")) / _MICROS_PER_YEAR
     apart = F.greatest(distance_km(F.col("lat0"), F.col("lon0"), F.col("latitude"), F.col("longitude")), F.lit(1.0))
     link = F.log10(years) + DISTANCE_WEIGHT * F.log10(apart) - F.col("m0")
-    met = later.join(earlier, ["band", "edge", "period", "x", "y", "z"]).where("t > t0").withColumn("link", link)
+    met = later.join(earlier, "cube").where("t > t0").withColumn("link", link)
     best = F.max(F.struct(-F.col("link"), "parent_event_id"))
     return met.where(F.col("link") <= max_link).groupBy("event_id").agg(best["parent_event_id"].alias("parent_event_id"))
 

@@ -134,3 +134,12 @@ def test_no_rows_give_typed_empty_results(spark):
         seismicity.two_source_match(none, none),
     ):
         assert result.count() == 0 and len(result.columns) >= 4
+
+
+def test_quakes_meet_by_one_key_in_the_cubes_in_use(spark):
+    """Weak quakes reach a few cubes only, so the others are not searched."""
+    rows = [(f"q{i:02d}", 3600 * i, 2.0, -7.0 + i / 100, 110.0) for i in range(20)]
+    met = seismicity._strongest_links(facts(spark, rows).select("event_id", "event_datetime", "magnitude", "latitude", "longitude"), -5.0)
+    plan = met._jdf.queryExecution().optimizedPlan().toString()
+    assert "(cube#" in plan and "(band#" in plan
+    assert {r.event_id: r.parent_event_id for r in met.collect()} == {k: v for k, v in direct_parents(rows, -5.0).items() if v}
