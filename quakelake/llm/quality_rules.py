@@ -34,6 +34,9 @@ FARTHEST = {"symbol_rate": 0.5, "dup_line_rate": 0.7}
 #: ever more beyond.
 EVEN_GROUP = 100
 
+#: Quantiles are exact for up to so many documents.  Beyond, they depend a little on chance.
+SKETCH_SIZE = 2048
+
 _WORD = r"[^\x20\x09-\x0D]"
 
 
@@ -124,7 +127,7 @@ def thresholds(measures: DataFrame) -> DataFrame:
     sketches = (
         measures.where("n_words > 0")
         .groupBy("lang", "source")
-        .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(rate).alias(name) for name, rate in rates.items()])
+        .agg(F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(rate, SKETCH_SIZE).alias(name) for name, rate in rates.items()])
     )
     sketches = staged(sketches, "quality-sketches")
     whole = sketches.groupBy(F.col("lang").alias("whole_lang")).agg(
