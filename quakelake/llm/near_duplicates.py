@@ -5,7 +5,8 @@ occurrence number so that repetitions count.  A sketch samples the shingles that
 one hash function ranks lowest and keeps them in text order; two texts share a
 sketch only where the same shingles survive in the same order, which follows
 edit similarity rather than mere overlap.  Texts that share any sketch are
-candidates, and an alignment of their shingles decides.
+candidates, and an alignment of their shingles decides.  Where many unlike texts
+share sketches, the similar ones among them are found by their rarest shingles.
 """
 
 from __future__ import annotations
@@ -195,6 +196,56 @@ def _next_pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
     return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
 
 
+def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
+    """The rarest shingles of ``texts`` (id, class, length, words): as many as it takes that
+    two texts as similar as ``least`` share one.  Per shingle also its ``place`` in its text, from the
+    rarest on, and whether it is among the fewer ones that do for the ``shorter`` of two texts.
+
+    The rarest shingle that two texts have in common stands at the same point of one order over
+    all shingles, so at most the shingles that only one of them has come before it."""
+
+    def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for i, words in enumerate(batch.column(1)):
+                found = shingles(np.frombuffer(words.as_py(), "<u4")).astype(np.int64)
+                ids = pa.repeat(batch.column(0)[i], len(found))
+                yield pa.record_batch([ids, pa.array(found)], names=["id", "shingle"])
+
+    id_type = texts.schema["id"].dataType.simpleString()
+    found = staged(texts.select("id", "words").mapInArrow(listed, f"id {id_type}, shingle long"), "shingles")
+    # A shingle of one text comes first in the order and meets no other; counting them is enough.
+    common = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    own = Window.partitionBy("id")
+    ranked = found.join(common, "shingle").select(
+        "id", "shingle", F.row_number().over(own.orderBy("texts", "shingle")).alias("rank"), F.count(F.lit(1)).over(own).alias("shared")
+    )
+    placed = ranked.join(texts.select("id", "class", "length"), "id").withColumn("place", F.col("length") - F.col("shared") + F.col("rank"))
+    most, fewer = (F.col("length") - F.ceil(share * F.col("length") - 1e-9) + 1 for share in (least, 2 * least / (1 + least)))
+    return placed.where(F.col("place") <= most).select("id", "class", "length", "shingle", "place", (F.col("place") <= fewer).alias("shorter"))
+
+
+def _remaining_links(buckets: DataFrame, classes: DataFrame, texts: DataFrame, words: DataFrame, least: float) -> DataFrame:
+    """Every link (a, b) between texts of different classes, among the texts that share
+    a bucket with another class.
+
+    Texts meet by their rarest shingles.  A passage or form that many unlike texts have in common
+    is not among these, so crowded buckets cost no more than others.  Texts of one class don't meet."""
+    member = buckets.join(classes, F.col("id") == F.col("node"), "left").select("key", "id", F.coalesce("component", "id").alias("class"))
+    mixed = member.groupBy("key").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
+    left = member.join(mixed, "key", "left_semi").select("id", "class").distinct()
+    left = staged(left.join(texts.select("id", "length"), "id").join(words, "id"), "unsettled-texts", "zstd")
+    rare = staged(_rare_shingles(left, least), "rare-shingles")
+    a, b = (rare.where(kept).select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "class", "length", "place")]) for x, kept in (("a", "shorter"), ("b", "true")))
+    classes_met = a.select("shingle", "class_a").distinct().join(b.select("shingle", "class_b").distinct(), "shingle").where("class_a != class_b")
+    met = classes_met.join(a, ["shingle", "class_a"]).join(b, ["shingle", "class_b"])
+    # No more can be in common than what follows in both texts from the shingle they met by.
+    follow = 1 + F.least(F.col("length_a") - F.col("place_a"), F.col("length_b") - F.col("place_b"))
+    fits = F.col("length_a").between(least * F.col("length_b") - 1e-9, F.col("length_b"))
+    enough = follow >= least / (1 + least) * (F.col("length_a") + F.col("length_b")) - 1e-9
+    pairs = met.where(fits & enough).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    return staged(compared(staged(pairs, "pairs"), left.select("id", "words"), least), "pairs").where(F.col("similarity") >= least).select("a", "b")
+
+
 def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> DataFrame:
     """One row per document: doc_id and ``class_id``, the smallest doc_id among
     the documents linked to it by copies and near copies.
@@ -203,9 +254,9 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> D
     share a sketch form a bucket.  All are compared with its centre, the text that
     shares most sketches with others, which joins most near copies at once.  Then one text
     of each class left in a bucket meets those of a few others, turn after turn, until
-    these join no more classes.  Two similar texts share many buckets, so a link is
-    missed only where both stay among many unlike texts in all of them; the work
-    of a turn grows with the buckets' entries, not with their pairs.
+    these join no more classes; the work of a turn grows with the buckets' entries, not
+    with their pairs.  Similar texts that are still apart, because they stay among many unlike
+    ones in all their buckets, are then found by their rarest shingles, which misses none.
 
     Documents without words (null, empty, blank) are copies of one another.  Rows with a
     null doc_id are left out, and equal rows come back once each.
@@ -237,6 +288,9 @@ def near_duplicate_classes(documents: DataFrame, least: float = SIMILARITY) -> D
         if not found.isEmpty():
             links, idle = links.unionByName(found), 0
             classes = connected_components(links)
+    missed = _remaining_links(buckets, classes, texts, words, least)
+    if not missed.isEmpty():
+        classes = connected_components(links.unionByName(missed))
     linked = folded.join(classes, F.col("id") == F.col("node"), "left")
     named = linked.select("digest", F.coalesce("component", "id").alias("class_id"))
     return rows.select("doc_id", "digest").join(named, "digest").select("doc_id", "class_id")

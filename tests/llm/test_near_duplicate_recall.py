@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from itertools import combinations, product
 
 import numpy as np
 
@@ -43,3 +43,19 @@ def test_classes_cover_all_similar_pairs(spark):
         for a, b in alike + [(0, 1)]:
             smallest[a] = smallest[b] = min(smallest[a], smallest[b])
     assert all(smallest[i] == smallest[c] for i, c in class_of.items())
+
+
+def test_similar_texts_in_a_crowd_are_found(spark, monkeypatch):
+    """Texts made of the same few phrases share every sketch with many unlike ones.  Those that
+    have a near copy are joined with it, even if chance never lets the two meet in a bucket."""
+    monkeypatch.setattr(near, "_next_pairs", lambda buckets, *_: buckets.selectExpr("id AS a", "id AS b").where("false"))
+    texts = []
+    for chosen in product("xyz", repeat=6):
+        words = [f"form{i}" for i in range(34)]
+        words[4:30:5] = [f"{variant}{i}" for i, variant in enumerate(chosen)]
+        texts.append(words)
+    copies = {len(texts) + i: 30 * i for i in range(20)}
+    texts += [texts[original][:-1] + [f"new{original}"] for original in copies.values()]
+    documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
+    class_of = {r.doc_id: r.class_id for r in near.near_duplicate_classes(documents).collect()}
+    assert class_of == {i: copies.get(i, i) for i in range(len(texts))}
