@@ -6,6 +6,7 @@ from __future__ import annotations
 import datetime as dt
 import glob
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -236,3 +237,28 @@ def test_merge_publishes_few_files(spark, scratch):
     table = warehouse.merge(spec, rows.withColumn("v", F.lit(1)).repartition(8))
     assert table.count() == 4000 and table.where("v = 1").count() == 4000
     assert len(table.inputFiles()) <= 10
+
+
+def test_snapshots_are_written_beside_the_upsert(spark, scratch, monkeypatch):
+    """Neither waits for the other, and a failed snapshot write still fails the ingest."""
+    merging, write = threading.Event(), pipeline.write_snapshots
+
+    class Watched(Warehouse):
+        def merge(self, *args):
+            merging.set()
+            return super().merge(*args)
+
+    def after_merge_began(*args):
+        assert merging.wait(20)
+        write(*args)
+
+    def full_disk(*_):
+        raise OSError("no space left")
+
+    polls = poll(spark, 1, 1, [quake(E1, "5.0")])
+    monkeypatch.setattr(pipeline, "write_snapshots", after_merge_began)
+    assert pipeline.ingest_polls(polls, Watched(spark, f"{scratch}/wh"), f"{scratch}/bronze").count() == 1
+    assert bronze.read_bronze(spark, f"{scratch}/bronze").count() == 1
+    monkeypatch.setattr(pipeline, "write_snapshots", full_disk)
+    with pytest.raises(OSError, match="no space left"):
+        pipeline.ingest_polls(polls, Watched(spark, f"{scratch}/wh"), f"{scratch}/bronze")
