@@ -198,11 +198,11 @@ def _next_pairs(buckets: DataFrame, classes: DataFrame, turn: int) -> DataFrame:
 
 def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     """The rarest shingles of ``texts`` (id, class, length, words): as many as it takes that
-    two texts as similar as ``least`` share one.  Per shingle also its ``place`` in its text, from the
-    rarest on, and whether it is among the fewer ones that do for the ``shorter`` of two texts.
+    two texts as similar as ``least`` share one.  Per shingle also its ``reach``: the length of the
+    longest text that can be as similar, if this is the rarest shingle they have in common.
 
     The rarest shingle that two texts have in common stands at the same point of one order over
-    all shingles, so at most the shingles that only one of them has come before it."""
+    all shingles, so they share at most the shingles that follow it in either text."""
 
     def listed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -216,12 +216,28 @@ def _rare_shingles(texts: DataFrame, least: float) -> DataFrame:
     # A shingle of one text comes first in the order and meets no other; counting them is enough.
     common = found.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).where("texts > 1")
     own = Window.partitionBy("id")
-    ranked = found.join(common, "shingle").select(
-        "id", "shingle", F.row_number().over(own.orderBy("texts", "shingle")).alias("rank"), F.count(F.lit(1)).over(own).alias("shared")
-    )
-    placed = ranked.join(texts.select("id", "class", "length"), "id").withColumn("place", F.col("length") - F.col("shared") + F.col("rank"))
-    most, fewer = (F.col("length") - F.ceil(share * F.col("length") - 1e-9) + 1 for share in (least, 2 * least / (1 + least)))
-    return placed.where(F.col("place") <= most).select("id", "class", "length", "shingle", "place", (F.col("place") <= fewer).alias("shorter"))
+    follow = F.count(F.lit(1)).over(own) - F.row_number().over(own.orderBy("texts", "shingle")) + 1
+    ranked = found.join(common, "shingle").select("id", "shingle", follow.alias("follow"))
+    reach = F.col("follow") * ((1 + least) / least) - F.col("length") + 1e-6
+    reaching = ranked.join(texts.select("id", "class", "length"), "id").withColumn("reach", reach)
+    return reaching.where(F.col("reach") >= least * F.col("length")).select("id", "class", "length", "shingle", "reach")
+
+
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    return rows.select("shingle", *[F.col(c).alias(f"{c}_{name}") for c in rows.columns if c != "shingle"])
+
+
+def _groups_that_meet(rare: DataFrame, least: float) -> DataFrame:
+    """Which texts of different classes can still be linked by a shingle of ``rare``
+    (see ``_rare_shingles``), told by their class and length: shingle, class_a, length_a, class_b, length_b.
+
+    The near copies of a large class have few lengths, so a text that is too different from all
+    of them is ruled out once and not for each."""
+    groups = rare.groupBy("shingle", "class", "length").agg(F.max("reach").alias("reach"))
+    a, b = _side(groups.where("reach >= length"), "a"), _side(groups, "b")
+    fits = F.col("length_a").between(least * F.col("length_b") - 1e-9, F.least("length_b", "reach_b"))
+    met = a.join(b, "shingle").where(fits & F.expr("length_b <= reach_a AND class_a != class_b"))
+    return met.select("shingle", "class_a", "length_a", "class_b", "length_b")
 
 
 def _remaining_links(buckets: DataFrame, classes: DataFrame, texts: DataFrame, words: DataFrame, least: float) -> DataFrame:
@@ -235,14 +251,10 @@ def _remaining_links(buckets: DataFrame, classes: DataFrame, texts: DataFrame, w
     left = member.join(mixed, "key", "left_semi").select("id", "class").distinct()
     left = staged(left.join(texts.select("id", "length"), "id").join(words, "id"), "unsettled-texts", "zstd")
     rare = staged(_rare_shingles(left, least), "rare-shingles")
-    a, b = (rare.where(kept).select("shingle", *[F.col(c).alias(f"{c}_{x}") for c in ("id", "class", "length", "place")]) for x, kept in (("a", "shorter"), ("b", "true")))
-    classes_met = a.select("shingle", "class_a").distinct().join(b.select("shingle", "class_b").distinct(), "shingle").where("class_a != class_b")
-    met = classes_met.join(a, ["shingle", "class_a"]).join(b, ["shingle", "class_b"])
-    # No more can be in common than what follows in both texts from the shingle they met by.
-    follow = 1 + F.least(F.col("length_a") - F.col("place_a"), F.col("length_b") - F.col("place_b"))
-    fits = F.col("length_a").between(least * F.col("length_b") - 1e-9, F.col("length_b"))
-    enough = follow >= least / (1 + least) * (F.col("length_a") + F.col("length_b")) - 1e-9
-    pairs = met.where(fits & enough).select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
+    met = _groups_that_meet(rare, least)
+    met = met.join(_side(rare, "a"), ["shingle", "class_a", "length_a"]).where("length_b <= reach_a")
+    met = met.join(_side(rare, "b"), ["shingle", "class_b", "length_b"]).where("length_a <= reach_b")
+    pairs = met.select(F.least("id_a", "id_b").alias("a"), F.greatest("id_a", "id_b").alias("b")).distinct()
     return staged(compared(staged(pairs, "pairs"), left.select("id", "words"), least), "pairs").where(F.col("similarity") >= least).select("a", "b")
 
 

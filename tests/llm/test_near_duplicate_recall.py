@@ -59,3 +59,20 @@ def test_similar_texts_in_a_crowd_are_found(spark, monkeypatch):
     documents = spark.createDataFrame([(i, " ".join(words)) for i, words in enumerate(texts)], "doc_id long, text string")
     class_of = {r.doc_id: r.class_id for r in near.near_duplicate_classes(documents).collect()}
     assert class_of == {i: copies.get(i, i) for i in range(len(texts))}
+
+
+def test_large_groups_meet_only_texts_they_can_be_linked_with(spark):
+    """Versions of one page: a large class of near copies, and others that changed too much."""
+    page = [f"w{i}" for i in range(150)]
+    copies = [[*page[:at], f"copy{at}", *page[at + 1 :]] for at in range(10, 130)]
+    others = [[f"other{i}" if at % 30 == i else word for at, word in enumerate(page)] for i in range(5, 25)]
+    rows = [(i, 0 if i < len(copies) else i, 146.0, " ".join(words)) for i, words in enumerate(copies + others)]
+    words = near.sketched(spark.createDataFrame([(r[0], r[3]) for r in rows], "doc_id long, text string"))
+    texts = spark.createDataFrame([r[:3] for r in rows], "id long, class long, length double")
+    texts = texts.join(words.selectExpr("doc_id AS id", "words"), "id")
+    rare = near.staged(near._rare_shingles(texts, 0.8), "rare-shingles")
+    assert rare.where("class > 0").count() > 0
+    assert near._groups_that_meet(rare, 0.8).count() == 0
+    # Less similar texts count as linked here, so the same ones meet.
+    rare = near.staged(near._rare_shingles(texts, 0.6), "rare-shingles")
+    assert near._groups_that_meet(rare, 0.6).select("class_a", "class_b").distinct().count() > len(others)
